@@ -105,6 +105,23 @@ def click_events(asset_selects: DataFrame, playback_requests: DataFrame, opts: C
     return clicks(asset_selects).unionByName(clicks(playback_requests))
 
 
+def click_credits(asset_selects: DataFrame, playback_requests: DataFrame, opts: ConversionOptions) -> DataFrame:
+    """Click follow-up credits: (user_id, distribution_tenant, lane_type, credit_day, first_follow_up)."""
+    return follow_up_credits(click_events(asset_selects, playback_requests, opts), USER_KEYS,
+                             min_lag=opts.min_lag, max_lag=opts.max_lag)
+
+
+def attribute_clicks(impressions: DataFrame, credits: DataFrame, opts: ConversionOptions) -> DataFrame:
+    """Join impression keys to click credits: the per-user attribution rows."""
+    joined = attribute(impressions, credits, USER_KEYS)
+    return joined.select(
+        "user_id", "base_date", "lane_type", "device_platform", "distribution_tenant",
+        registration_flag("user_id", opts.registered_when_prefix).alias("is_registered"),
+        F.col("first_follow_up").isNotNull().alias("clicked"),
+        F.col("first_follow_up").alias("first_click_date"),
+    )
+
+
 def click_attribution(lane_views: DataFrame, asset_selects: DataFrame, playback_requests: DataFrame,
                       opts: ConversionOptions) -> DataFrame:
     """Per impression key: whether the user clicked in that lane 0..7 days later, and the first click day.
@@ -113,15 +130,8 @@ def click_attribution(lane_views: DataFrame, asset_selects: DataFrame, playback_
     is_registered, clicked, first_click_date.  Keys with a null user are kept
     (they still define summary rows) and are never clicked.
     """
-    credits = follow_up_credits(click_events(asset_selects, playback_requests, opts), USER_KEYS,
-                                min_lag=opts.min_lag, max_lag=opts.max_lag)
-    joined = attribute(impression_keys(lane_views, opts), credits, USER_KEYS)
-    return joined.select(
-        "user_id", "base_date", "lane_type", "device_platform", "distribution_tenant",
-        registration_flag("user_id", opts.registered_when_prefix).alias("is_registered"),
-        F.col("first_follow_up").isNotNull().alias("clicked"),
-        F.col("first_follow_up").alias("first_click_date"),
-    )
+    return attribute_clicks(impression_keys(lane_views, opts),
+                            click_credits(asset_selects, playback_requests, opts), opts)
 
 
 def impression_click_attribution(lane_views: DataFrame, asset_selects: DataFrame,

@@ -86,19 +86,14 @@ def watch_credits(video_views: DataFrame, opts: PrecisionOptions) -> DataFrame:
     return title_match_credits(views, MATCH_KEYS, min_lag=opts.min_lag, max_lag=opts.max_lag)
 
 
-def user_recommendation_share(lane_views: DataFrame, video_views: DataFrame, opts: PrecisionOptions) -> DataFrame:
-    """Per (user, day, platform, tenant): titles recommended, titles watched later, watched flag and share.
-
-    Columns: user_id, base_date, device_platform, distribution_tenant,
-    distinct_recommended, distinct_watched, watched_any_recommended,
-    pct_watched, is_registered.
-    """
-    recs = recommended_titles(lane_views, opts)
-    credits = watch_credits(video_views, opts).withColumnRenamed("match_id", "asset_id") \
-        .withColumnRenamed("rec_day", "base_date")
+def shares_from(recs: DataFrame, credits: DataFrame, opts: PrecisionOptions) -> DataFrame:
+    """Per-user shares from recommended-title rows and watch credits (see :func:`user_recommendation_share`)."""
+    credits = credits.withColumnRenamed("match_id", "asset_id").withColumnRenamed("rec_day", "base_date")
     joinable = not_null("user_id", "distribution_tenant", "asset_id")
     matched = recs.where(joinable).join(credits, on=[*MATCH_KEYS, "asset_id", "base_date"], how="left")
     unmatched = recs.where(~joinable).withColumn("credits", F.lit(None).cast("array<string>"))
+    # The credited ids of one (user, day, platform, tenant) are a subset of the titles recommended
+    # to it, each matched title adding at most the few ids its views are credited to.
     per_user = (matched.unionByName(unmatched)
                 .groupBy(*USER_GROUP)
                 .agg(F.count("asset_id").alias("distinct_recommended"),
@@ -114,6 +109,16 @@ def user_recommendation_share(lane_views: DataFrame, video_views: DataFrame, opt
     )
 
 
+def user_recommendation_share(lane_views: DataFrame, video_views: DataFrame, opts: PrecisionOptions) -> DataFrame:
+    """Per (user, day, platform, tenant): titles recommended, titles watched later, watched flag and share.
+
+    Columns: user_id, base_date, device_platform, distribution_tenant,
+    distinct_recommended, distinct_watched, watched_any_recommended,
+    pct_watched, is_registered.
+    """
+    return shares_from(recommended_titles(lane_views, opts), watch_credits(video_views, opts), opts)
+
+
 def precision_from_shares(shares: DataFrame, approx_median: bool = False, accuracy: int = 10000) -> DataFrame:
     """Per (day, registration, watched flag, tenant): distinct users and the median share (0 when none)."""
     if approx_median:
