@@ -1,7 +1,7 @@
 """Reference SQL (DuckDB dialect) stating what each summary query returns, for tests.
 
-The ``.sql`` files next to the plan modules are written for DuckDB over views
-named after the source tables.  They share two kinds of building blocks,
+The ``.sql`` files next to the modules that compute each query are written
+for DuckDB over views named after the source tables.  They share two kinds of building blocks,
 expanded here:
 
 * ``{{lane(T, N, S)}}`` — the lane rules as one SQL ``CASE`` over the raw type
@@ -17,7 +17,7 @@ from pathlib import Path
 
 from lanelens.functions.lanes import GENRE_TITLES
 
-HERE = Path(__file__).parent
+PACKAGE = Path(__file__).parent.parent
 _LANE = re.compile(r"\{\{lane\(([^,]+),([^,]+),([^)]+)\)\}\}")
 _ROWS = re.compile(r"\{\{rows\((\w+)\)\}\}")
 
@@ -29,19 +29,25 @@ def _quote(text: str) -> str:
 def lane_case(t: str, n: str, s: str) -> str:
     """The lane rules as a SQL CASE expression over raw type/name/screen expressions."""
     genres = ", ".join(_quote(g) for g in GENRE_TITLES)
-    return (HERE / "lane_rules.sql").read_text().strip().format(t=t.strip(), n=n.strip(), s=s.strip(),
-                                                                genres=genres)
+    return _path("lane_rules").read_text().strip().format(t=t.strip(), n=n.strip(), s=s.strip(), genres=genres)
+
+
+def _path(name: str) -> Path:
+    found = sorted(PACKAGE.rglob(f"{name}.sql"))
+    if len(found) != 1:
+        raise KeyError(f"expected one reference SQL file named {name}.sql, found {len(found)}")
+    return found[0]
 
 
 def names() -> list[str]:
     """Names of all reference queries available."""
-    return sorted(p.stem for p in HERE.glob("*.sql") if p.stem != "lane_rules")
+    return sorted(p.stem for p in PACKAGE.rglob("*.sql") if p.stem != "lane_rules")
 
 
 @cache
 def reference_sql(name: str) -> str:
     """The expanded reference SQL of query ``name``."""
-    text = (HERE / f"{name}.sql").read_text()
+    text = _path(name).read_text()
     text = _LANE.sub(lambda m: lane_case(*m.groups()), text)
     text = _ROWS.sub(lambda m: "(" + reference_sql(m.group(1)).strip().rstrip(";") + ")", text)
     return text.strip().rstrip(";")
