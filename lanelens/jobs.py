@@ -86,12 +86,12 @@ def lane_conversion_exact_job(spark: SparkSession, data_dir: str, as_of: dt.date
 
 
 def lane_conversion_job(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF,
-                        rsd: float = 0.01) -> DataFrame:
-    """The dashboard's conversion summary with HyperLogLog++ user estimates, saved and returned."""
+                        lg_config_k: int = 14) -> DataFrame:
+    """The dashboard's conversion summary with HyperLogLog sketch user estimates, saved and returned."""
     t = _tables(spark, data_dir)
     counts = Observation("lane_conversion_hll_rows")
     result = lane_conversion(t.lane_views, t.asset_selects, t.playback_requests, ConversionOptions(as_of=as_of),
-                             exact=False, rsd=rsd, observation=counts)
+                             exact=False, lg_config_k=lg_config_k, observation=counts)
     saved = _save_and_reload(spark, result, "lane_conversion", schemas.LANE_CONVERSION)
     log.info("lane conversion (estimated) %s: %s", as_of, counts.get)
     return saved

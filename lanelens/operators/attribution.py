@@ -57,15 +57,12 @@ def attribute(exposures: DataFrame, credits: DataFrame, keys: list[str], day: st
               credit_day: str = "credit_day") -> DataFrame:
     """Left-join exposures to follow-up credits on ``keys`` and ``day == credit_day``.
 
-    Adds ``first_follow_up`` (null when none).  Exposures with a null key can
-    never match, so they bypass the join instead of piling up in the one
-    shuffle partition that null hashes to; the two parts are unioned back.
+    Adds ``first_follow_up`` (null when none).  Exposures with a null key find
+    no match (null never equals null) and are kept.  The join key is composite,
+    so rows with a null user still spread over shuffle partitions by their
+    other key columns instead of piling up in one.
     """
-    joinable = not_null(*keys, day)
-    matched = (exposures.where(joinable)
-               .join(credits.withColumnRenamed(credit_day, day), on=[*keys, day], how="left"))
-    unmatched = exposures.where(~joinable).withColumn("first_follow_up", F.lit(None).cast("date"))
-    return matched.unionByName(unmatched)
+    return exposures.join(credits.withColumnRenamed(credit_day, day), on=[*keys, day], how="left")
 
 
 def title_match_credits(views: DataFrame, keys: list[str], day: str = "base_date",

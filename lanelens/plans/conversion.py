@@ -14,8 +14,9 @@ Pipeline (all DataFrame operations, three shuffles of reduced data):
    user appears once per summary row, so plain counts are distinct counts and
    no ``Expand`` of distinct aggregates is needed.
 
-The approximate form estimates both counts with HyperLogLog++ over the same
-per-user rows and divides by the exact impression count, as the dashboard does.
+The approximate form estimates both counts with HyperLogLog sketches over the
+same per-user rows and divides by the exact impression count, as the dashboard
+does.
 """
 
 from __future__ import annotations
@@ -140,12 +141,15 @@ def impression_click_attribution(lane_views: DataFrame, asset_selects: DataFrame
     return click_attribution(lane_views, asset_selects, playback_requests, opts).where(F.col("user_id").isNotNull())
 
 
-def conversion_groups(attributed: DataFrame, exact: bool = True, rsd: float = 0.01) -> DataFrame:
+def conversion_groups(attributed: DataFrame, exact: bool = True, lg_config_k: int = 14) -> DataFrame:
     """Summary rows from per-user attribution rows, before the lane-name drop.
 
     Exact: distinct users = count of user ids (one row per user and group).
-    Approximate: HyperLogLog++ estimates with relative standard deviation
-    ``rsd`` for both counts, rate over the exact impression count.
+    Approximate: HyperLogLog sketch estimates (``hll_sketch_agg`` with
+    ``2**lg_config_k`` buckets, about 1.04 / sqrt(2**lg_config_k) relative
+    error; small groups are counted exactly in the sketch's list mode, so the
+    per-group state stays small) for both counts, with the rate taken over the
+    exact impression count.
     """
     clicked_user = F.when(F.col("clicked"), F.col("user_id"))
     if exact:
@@ -153,8 +157,8 @@ def conversion_groups(attributed: DataFrame, exact: bool = True, rsd: float = 0.
                 F.count(clicked_user).alias("distinct_user_clicks")]
         denominator = F.col("distinct_user_impressions")
     else:
-        aggs = [F.approx_count_distinct("user_id", rsd).alias("distinct_user_impressions"),
-                F.approx_count_distinct(clicked_user, rsd).alias("distinct_user_clicks"),
+        aggs = [F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_config_k)).alias("distinct_user_impressions"),
+                F.hll_sketch_estimate(F.hll_sketch_agg(clicked_user, lg_config_k)).alias("distinct_user_clicks"),
                 F.count("user_id").alias("_exact_impressions")]
         denominator = F.col("_exact_impressions")
     grouped = attributed.groupBy(*GROUP_KEYS).agg(*aggs)
@@ -167,10 +171,10 @@ def conversion_groups(attributed: DataFrame, exact: bool = True, rsd: float = 0.
 
 
 def lane_conversion_groups(lane_views: DataFrame, asset_selects: DataFrame, playback_requests: DataFrame,
-                           opts: ConversionOptions, exact: bool = True, rsd: float = 0.01) -> DataFrame:
+                           opts: ConversionOptions, exact: bool = True, lg_config_k: int = 14) -> DataFrame:
     """All summary rows, including those whose lane name the dashboard drops."""
     attributed = click_attribution(lane_views, asset_selects, playback_requests, opts)
-    return conversion_groups(attributed, exact=exact, rsd=rsd)
+    return conversion_groups(attributed, exact=exact, lg_config_k=lg_config_k)
 
 
 def keep_valid_lanes(groups: DataFrame) -> DataFrame:
@@ -179,7 +183,7 @@ def keep_valid_lanes(groups: DataFrame) -> DataFrame:
 
 
 def lane_conversion(lane_views: DataFrame, asset_selects: DataFrame, playback_requests: DataFrame,
-                    opts: ConversionOptions, exact: bool = True, rsd: float = 0.01,
+                    opts: ConversionOptions, exact: bool = True, lg_config_k: int = 14,
                     observation: Observation | None = None) -> DataFrame:
     """The lane conversion summary.
 
@@ -187,7 +191,8 @@ def lane_conversion(lane_views: DataFrame, asset_selects: DataFrame, playback_re
     recorded as metrics of whatever action runs the result (no second pass):
     ``rows_loaded`` and ``rows_dropped``.
     """
-    groups = lane_conversion_groups(lane_views, asset_selects, playback_requests, opts, exact=exact, rsd=rsd)
+    groups = lane_conversion_groups(lane_views, asset_selects, playback_requests, opts, exact=exact,
+                                    lg_config_k=lg_config_k)
     if not opts.drop_invalid_lanes:
         return groups
     if observation is not None:

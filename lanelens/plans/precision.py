@@ -30,7 +30,7 @@ from lanelens import schemas
 from lanelens.functions.lanes import PERSONALISED_LANES, standardize_lane_type
 from lanelens.functions.numbers import share_2dp
 from lanelens.functions.users import registration_flag
-from lanelens.operators.attribution import not_null, title_match_credits
+from lanelens.operators.attribution import title_match_credits
 from lanelens.sources.events import day_window
 
 USER_GROUP = ["user_id", "base_date", "device_platform", "distribution_tenant"]
@@ -89,12 +89,12 @@ def watch_credits(video_views: DataFrame, opts: PrecisionOptions) -> DataFrame:
 def shares_from(recs: DataFrame, credits: DataFrame, opts: PrecisionOptions) -> DataFrame:
     """Per-user shares from recommended-title rows and watch credits (see :func:`user_recommendation_share`)."""
     credits = credits.withColumnRenamed("match_id", "asset_id").withColumnRenamed("rec_day", "base_date")
-    joinable = not_null("user_id", "distribution_tenant", "asset_id")
-    matched = recs.where(joinable).join(credits, on=[*MATCH_KEYS, "asset_id", "base_date"], how="left")
-    unmatched = recs.where(~joinable).withColumn("credits", F.lit(None).cast("array<string>"))
+    # Rows with a null user, tenant or title find no credit and are kept; the composite key
+    # spreads them over partitions by its other columns.
+    matched = recs.join(credits, on=[*MATCH_KEYS, "asset_id", "base_date"], how="left")
     # The credited ids of one (user, day, platform, tenant) are a subset of the titles recommended
     # to it, each matched title adding at most the few ids its views are credited to.
-    per_user = (matched.unionByName(unmatched)
+    per_user = (matched
                 .groupBy(*USER_GROUP)
                 .agg(F.count("asset_id").alias("distinct_recommended"),
                      F.size(F.array_distinct(F.flatten(F.collect_list("credits")))).alias("distinct_watched"),
