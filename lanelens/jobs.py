@@ -401,7 +401,8 @@ def lane_conversion_backfill_job(spark: SparkSession, data_dir: str, as_of: dt.d
     root = new_work_path(spark, "conversion_backfill")
     summary, ledger = f"{root}/summary", f"{root}/ledger"
     report = maintenance.backfill_conversion(spark, _tables(spark, data_dir), summary, ledger, as_of, batch_days)
-    log.info("backfill %s: %d ranges computed, %d skipped", as_of, len(report.computed), len(report.skipped))
+    log.info("backfill %s: %d ranges computed, %d days already done", as_of, len(report.computed),
+             report.skipped_days)
     return read_summary(spark, summary, schemas.LANE_CONVERSION)
 
 

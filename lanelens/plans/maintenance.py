@@ -70,10 +70,10 @@ def upsert_precision(spark: SparkSession, tables: EventTables, summary_path: str
 
 @dataclass(frozen=True)
 class BackfillReport:
-    """Day ranges computed in this call, and ranges skipped because they were already recorded."""
+    """Day ranges computed in this call, and the number of days skipped as already recorded."""
 
     computed: list[tuple[dt.date, dt.date]]
-    skipped: list[tuple[dt.date, dt.date]]
+    skipped_days: int
 
 
 def day_ranges(first: dt.date, last: dt.date, batch_days: int) -> list[tuple[dt.date, dt.date]]:
@@ -88,7 +88,8 @@ def day_ranges(first: dt.date, last: dt.date, batch_days: int) -> list[tuple[dt.
     return out
 
 
-def _finished_ranges(spark: SparkSession, ledger: str, as_of: dt.date) -> set[tuple[dt.date, dt.date]]:
+def _finished_days(spark: SparkSession, ledger: str, as_of: dt.date) -> set[dt.date]:
+    """Days of the ranges the ledger records as finished for ``as_of``."""
     try:
         done = spark.read.schema("as_of date, first_day date, last_day date, finished_at timestamp").parquet(ledger)
     except AnalysisException as exc:
@@ -97,7 +98,24 @@ def _finished_ranges(spark: SparkSession, ledger: str, as_of: dt.date) -> set[tu
         raise
     # One small row per finished range of the year being built.
     rows = done.where(F.col("as_of") == F.lit(as_of)).select("first_day", "last_day").distinct().collect()
-    return {(r.first_day, r.last_day) for r in rows}
+    days: set[dt.date] = set()
+    for r in rows:
+        days.update(r.first_day + dt.timedelta(days=i) for i in range((r.last_day - r.first_day).days + 1))
+    return days
+
+
+def pending_ranges(first: dt.date, last: dt.date, finished: set[dt.date], batch_days: int
+                   ) -> list[tuple[dt.date, dt.date]]:
+    """Ranges of at most ``batch_days`` consecutive days in ``first..last`` that are not finished."""
+    out: list[tuple[dt.date, dt.date]] = []
+    for start, end in day_ranges(first, last, 1):
+        if start in finished:
+            continue
+        if out and (start - out[-1][1]).days == 1 and (start - out[-1][0]).days < batch_days:
+            out[-1] = (out[-1][0], end)
+        else:
+            out.append((start, end))
+    return out
 
 
 def backfill_conversion(spark: SparkSession, tables: EventTables, summary_path: str, ledger_path: str,
@@ -106,21 +124,19 @@ def backfill_conversion(spark: SparkSession, tables: EventTables, summary_path:
 
     Each range reads only its own impression days and the click days that can
     answer them (up to 7 days later), writes its day partitions, then records
-    the range in the ledger.  A later call skips recorded ranges (whatever
-    batch size they were built with, as long as it is the same), so a stopped
-    backfill resumes where it left off; a range written but not yet recorded
-    is simply written again.  ``max_batches`` bounds the work of one call.
+    the range in the ledger.  A later call skips the recorded days (even if it
+    uses another batch size), so a stopped backfill resumes where it left off;
+    a range written but not yet recorded is simply written again.
+    ``max_batches`` bounds the work of one call.
     """
+    if batch_days < 1:
+        raise ValueError("batch_days must be at least 1")
     opts = ConversionOptions(as_of=as_of)
     first, last = conversion_window(as_of, opts)
-    finished = _finished_ranges(spark, ledger_path, as_of)
-    computed, skipped = [], []
-    for start, end in day_ranges(first, last, batch_days):
-        if (start, end) in finished:
-            skipped.append((start, end))
-            continue
-        if max_batches is not None and len(computed) >= max_batches:
-            break
+    finished = _finished_days(spark, ledger_path, as_of)
+    pending = pending_ranges(first, last, finished, batch_days)
+    computed = []
+    for start, end in pending[:max_batches] if max_batches is not None else pending:
         views = tables.lane_views.where(F.col("base_date").between(F.lit(start), F.lit(end)))
         click_end = end + dt.timedelta(days=opts.max_lag)
 
@@ -133,7 +149,8 @@ def backfill_conversion(spark: SparkSession, tables: EventTables, summary_path:
             .withColumn("finished_at", F.current_timestamp()) \
             .write.mode("append").parquet(ledger_path)
         computed.append((start, end))
-    return BackfillReport(computed, skipped)
+    skipped_days = len([d for d in finished if first <= d <= last])
+    return BackfillReport(computed, skipped_days)
 
 
 @dataclass

@@ -30,6 +30,10 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
 
 
 def read_csv_text(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """Read CSV files written by :func:`write_csv` with every column as text (empty fields as null)."""
+    """Read CSV files written by :func:`write_csv` with every column as text (empty fields as null).
+
+    Quoted fields may span lines, so each file is parsed whole (``multiLine``);
+    the export's files are one per write task, which keeps the read parallel.
+    """
     schema = StructType([StructField(c, StringType(), True) for c in columns])
-    return spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
+    return spark.read.options(**CSV_OPTIONS).option("multiLine", "true").schema(schema).csv(path)
