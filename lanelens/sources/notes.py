@@ -39,7 +39,8 @@ def prepare_notes(submissions: DataFrame, now: dt.datetime) -> DataFrame:
     return submissions.where(valid_submission()).select(
         F.col("id").cast("long").alias("id"),
         F.col("note_date").cast("date").alias("note_date"),
-        F.coalesce(F.col("timestamp"), F.lit(now).cast("timestamp_ntz")).alias("timestamp"),
+        # From text, so the wall-clock value does not depend on any time zone.
+        F.coalesce(F.col("timestamp"), F.lit(now.isoformat(sep=" ")).cast("timestamp_ntz")).alias("timestamp"),
         F.col("content"),
         F.coalesce(F.col("category"), F.lit(DEFAULT_CATEGORY)).alias("category"),
     )
