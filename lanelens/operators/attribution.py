@@ -74,16 +74,18 @@ def title_match_credits(views: DataFrame, keys: list[str], day: str = "base_date
     equals it; it is credited to its show id when there is one, else to its
     asset id.  Each view is expanded into its distinct non-null match ids and
     into the recommendation days it answers for (``day - max_lag .. day -
-    min_lag``), then reduced to one row per ``(keys, match_id, rec_day)`` with
-    the set of credited ids.  Splitting the OR condition into match ids turns
-    the join into an equality on the title, instead of a per-user residual test.
+    min_lag``), then reduced to distinct ``(keys, match_id, rec_day, credit)``
+    rows.  Splitting the OR condition into match ids turns the join into an
+    equality on the title, instead of a per-user residual test.  A title
+    usually has one credit, so the join rarely yields more than one row per
+    recommended title.
     """
     ids = F.array_distinct(F.filter(F.array(F.col(asset), F.col(show)), lambda x: x.isNotNull()))
     lagged = (views
               .where(not_null(*keys, day))
               .select(*keys, F.col(day).alias("_view_day"),
-                      F.coalesce(F.col(show), F.col(asset)).alias("_credit"),
+                      F.coalesce(F.col(show), F.col(asset)).alias("credit"),
                       F.explode(ids).alias("match_id"))
-              .select(*keys, "match_id", "_credit", "_view_day", _lag_days(min_lag, max_lag).alias("_lag"))
-              .select(*keys, "match_id", F.date_sub("_view_day", F.col("_lag")).alias("rec_day"), "_credit"))
-    return lagged.groupBy(*keys, "match_id", "rec_day").agg(F.collect_set("_credit").alias("credits"))
+              .select(*keys, "match_id", "credit", "_view_day", _lag_days(min_lag, max_lag).alias("_lag"))
+              .select(*keys, "match_id", F.date_sub("_view_day", F.col("_lag")).alias("rec_day"), "credit"))
+    return lagged.distinct()

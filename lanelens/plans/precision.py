@@ -7,8 +7,8 @@ Pipeline:
    ``(user, day, platform, tenant, title)`` rows.
 2. VOD views become watch credits keyed by every title id they can match
    (their asset id and their show id) and by every recommendation day they
-   answer for (1..7 days before the view), carrying the set of ids they are
-   credited to (show id, else asset id).
+   answer for (1..7 days before the view), with the id they are credited to
+   (show id, else asset id); repeats collapse in a distinct.
 3. A left equi-join on (user, tenant, title, day) attaches the credits to each
    recommended title; a group-by per (user, day, platform, tenant) counts
    recommended titles, distinct credited titles and whether anything matched.
@@ -87,18 +87,21 @@ def watch_credits(video_views: DataFrame, opts: PrecisionOptions) -> DataFrame:
 
 
 def shares_from(recs: DataFrame, credits: DataFrame, opts: PrecisionOptions) -> DataFrame:
-    """Per-user shares from recommended-title rows and watch credits (see :func:`user_recommendation_share`)."""
+    """Per-user shares from recommended-title rows and watch credits (see :func:`user_recommendation_share`).
+
+    Rows with a null user, tenant or title find no credit and are kept; the
+    composite key spreads them over partitions by its other columns.  Both
+    counts are distinct counts over the joined rows (a title matched by views
+    with two different credits appears twice), planned by Spark as one
+    expanded hash aggregation.
+    """
     credits = credits.withColumnRenamed("match_id", "asset_id").withColumnRenamed("rec_day", "base_date")
-    # Rows with a null user, tenant or title find no credit and are kept; the composite key
-    # spreads them over partitions by its other columns.
     matched = recs.join(credits, on=[*MATCH_KEYS, "asset_id", "base_date"], how="left")
-    # The credited ids of one (user, day, platform, tenant) are a subset of the titles recommended
-    # to it, each matched title adding at most the few ids its views are credited to.
     per_user = (matched
                 .groupBy(*USER_GROUP)
-                .agg(F.count("asset_id").alias("distinct_recommended"),
-                     F.size(F.array_distinct(F.flatten(F.collect_list("credits")))).alias("distinct_watched"),
-                     F.bool_or(F.col("credits").isNotNull()).alias("watched_any_recommended")))
+                .agg(F.count_distinct("asset_id").alias("distinct_recommended"),
+                     F.count_distinct("credit").alias("distinct_watched"),
+                     F.bool_or(F.col("credit").isNotNull()).alias("watched_any_recommended")))
     return per_user.select(
         *USER_GROUP,
         F.col("distinct_recommended").cast("long").alias("distinct_recommended"),
