@@ -89,21 +89,28 @@ def impression_keys(lane_views: DataFrame, opts: ConversionOptions) -> DataFrame
             .distinct())
 
 
+# Source tags of the two click tables.
+ASSET_SELECT_SOURCE = "as"
+PLAYBACK_REQUEST_SOURCE = "vpr"
+
+
 def click_events(asset_selects: DataFrame, playback_requests: DataFrame, opts: ConversionOptions) -> DataFrame:
-    """Both click tables in the click window as (user_id, distribution_tenant, lane_type, base_date).
+    """Both click tables in the click window as (user_id, distribution_tenant, lane_type, base_date, event_src).
 
-    Duplicates are kept here (a union of all rows); they collapse in the
-    credit aggregation that follows.
+    All event types count.  Duplicates are kept here (a union of all rows);
+    they collapse in the credit aggregation that follows.  ``event_src`` tags
+    the table a click came from; the conversion job does not read it, so the
+    optimizer drops it again.
     """
     screen = "screen_name" if opts.use_screen else None
 
-    def clicks(df: DataFrame) -> DataFrame:
+    def clicks(df: DataFrame, source: str) -> DataFrame:
         return (df.where(opts.click_window())
                 .select("user_id", "distribution_tenant",
                         standardize_lane_type("lane_type", "lane_label", screen).alias("lane_type"),
-                        "base_date"))
+                        "base_date", F.lit(source).alias("event_src")))
 
-    return clicks(asset_selects).unionByName(clicks(playback_requests))
+    return clicks(asset_selects, ASSET_SELECT_SOURCE).unionByName(clicks(playback_requests, PLAYBACK_REQUEST_SOURCE))
 
 
 def click_credits(asset_selects: DataFrame, playback_requests: DataFrame, opts: ConversionOptions) -> DataFrame:

@@ -10,6 +10,7 @@ distinct from 'TV').
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 CSV_OPTIONS = {
@@ -37,3 +38,25 @@ def read_csv_text(spark: SparkSession, path: str, columns: list[str]) -> DataFra
     """
     schema = StructType([StructField(c, StringType(), True) for c in columns])
     return spark.read.options(**CSV_OPTIONS).option("multiLine", "true").schema(schema).csv(path)
+
+
+def typed_summary(text: DataFrame, schema: StructType, zero_fill: tuple[str, ...] = ()) -> DataFrame:
+    """Summary rows typed from text columns: values that do not parse become null.
+
+    Columns named in ``zero_fill`` get 0 instead of null (the precision tab
+    treats a missing median or user count as 0).  Uses ``try_cast``, so a bad
+    value never fails the job.
+    """
+    cols = []
+    for f in schema.fields:
+        value = F.col(f.name).try_cast(f.dataType)
+        if f.name in zero_fill:
+            value = F.coalesce(value, F.lit(0).cast(f.dataType))
+        cols.append(value.alias(f.name))
+    return text.select(*cols)
+
+
+def read_csv_summary(spark: SparkSession, path: str, schema: StructType, zero_fill: tuple[str, ...] = ()
+                     ) -> DataFrame:
+    """Read an exported summary back with its declared types (see :func:`typed_summary`)."""
+    return typed_summary(read_csv_text(spark, path, schema.names), schema, zero_fill)

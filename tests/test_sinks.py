@@ -8,7 +8,7 @@ from decimal import Decimal
 from lanelens import jobs, schemas
 from lanelens.plans import maintenance
 from lanelens.sources import notes as notes_store
-from lanelens.sources.csv_export import read_csv_text, write_csv
+from lanelens.sources.csv_export import read_csv_summary, read_csv_text, typed_summary, write_csv
 from lanelens.sources.events import EventPaths, EventTables
 from lanelens.sources.summary import read_summary, replace_days, save_summary
 from tests.oracle import assert_same_rows
@@ -83,6 +83,21 @@ def test_csv_round_trip_keeps_text(spark, scratch):
         ("2025-01-03", "grid", "no", "two\nlines", "stream_de", "8", "1", "12.50")]
 
 
+def test_csv_summary_reads_back_typed(spark, scratch):
+    rows = [(D(2025, 1, 1), "yes", True, 3, 0.125, "stream_de"), (D(2025, 1, 2), "no", None, 0, None, None)]
+    df = spark.createDataFrame(rows, schemas.PRECISION_METRICS)
+    write_csv(df, f"{scratch}/csv")
+    back = read_csv_summary(spark, f"{scratch}/csv", schemas.PRECISION_METRICS,
+                            zero_fill=("median_recommendation_watch_ratio", "total_users"))
+    assert back.dtypes == df.dtypes
+    assert sorted(back.collect(), key=lambda r: r.base_date) == [
+        (D(2025, 1, 1), "yes", True, 3, 0.125, "stream_de"), (D(2025, 1, 2), "no", None, 0, 0.0, None)]
+    bad = typed_summary(spark.createDataFrame([("2025-13-01", "x", "maybe", "many", "NaNx", "t")],
+                                              ", ".join(f"{c} string" for c in schemas.PRECISION_METRICS.names)),
+                        schemas.PRECISION_METRICS, zero_fill=("total_users",))
+    assert bad.collect() == [(None, "x", None, 0, None, "t")]
+
+
 def test_precision_csv_text_parses_back(spark, data_root):
     folder = str(data_root / "sf0.01")
     exported = {tuple(r[i] for i in (0, 1, 2, 5)): r for r in jobs.precision_csv_export_job(spark, folder).collect()}
