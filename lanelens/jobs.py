@@ -68,7 +68,7 @@ def precision_rows(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_
 
 def _save_and_reload(spark: SparkSession, df: DataFrame, name: str, schema) -> DataFrame:
     path = new_work_path(spark, name)
-    save_summary(df, path)
+    save_summary(df, path, create=True)
     return read_summary(spark, path, schema)
 
 
@@ -357,7 +357,7 @@ def conversion_summary_reload_job(spark: SparkSession, data_dir: str, start: dt.
                                   end: dt.date | None = dt.date(2025, 12, 31)) -> DataFrame:
     """Save the conversion summary, then read back the day partitions ``start..end``."""
     path = new_work_path(spark, "conversion_summary")
-    save_summary(conversion_rows(spark, data_dir), path)
+    save_summary(conversion_rows(spark, data_dir), path, create=True)
     return read_summary(spark, path, schemas.LANE_CONVERSION, start, end)
 
 

@@ -27,8 +27,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def save_summary(df: DataFrame, path: str, partition: str = PARTITION) -> None:
-    """Write ``df`` partitioned by day, replacing only the day partitions it holds rows for.
+def save_summary(df: DataFrame, path: str, partition: str = PARTITION, create: bool = False) -> None:
+    """Write ``df`` partitioned by day.
+
+    By default only the day partitions ``df`` holds rows for are replaced
+    (dynamic partition overwrite); other days of an existing table stay.
+    With ``create`` the table must not exist yet and is written directly,
+    without the staging step that partition replacement needs.
 
     Rows are first hash-partitioned by day so that each day is written by one
     task as one file; otherwise every task would write a small file into every
@@ -38,9 +43,11 @@ def save_summary(df: DataFrame, path: str, partition: str = PARTITION) -> None:
     merge the tiny day groups into a single task that writes every day folder
     one after the other.
     """
-    (df.repartition(shuffle_partitions(df.sparkSession), partition)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition).parquet(path))
+    writer = df.repartition(shuffle_partitions(df.sparkSession), partition).write.partitionBy(partition)
+    if create:
+        writer.mode("errorifexists").parquet(path)
+    else:
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
 
 
 def read_summary(spark: SparkSession, path: str, schema: StructType, start: dt.date | None = None,
