@@ -31,6 +31,7 @@ from lanelens.plans.conversion import (
     row_counts,
 )
 from lanelens.plans.precision import PrecisionOptions, recommendation_precision, user_recommendation_share
+from lanelens.plans.reach import click_latency, daily_lane_sketches, lane_reach
 from lanelens.session import new_work_path
 from lanelens.sources import notes as notes_store
 from lanelens.sources.csv_export import read_csv_text, write_csv
@@ -142,6 +143,18 @@ def user_recommendation_share_job(spark: SparkSession, data_dir: str, as_of: dt.
     return user_recommendation_share(t.lane_views, t.video_views, PrecisionOptions(as_of=as_of))
 
 
+def lane_reach_weekly_job(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Estimated distinct users reached per lane and week, merged from daily per-lane sketches."""
+    t = _tables(spark, data_dir)
+    return lane_reach(daily_lane_sketches(t.lane_views, ConversionOptions(as_of=as_of)), "week")
+
+
+def click_latency_job(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Per lane, how many days after the impression the first click in the lane came."""
+    t = _tables(spark, data_dir)
+    return click_latency(t.lane_views, t.asset_selects, t.playback_requests, ConversionOptions(as_of=as_of))
+
+
 # ---- conversion roll-ups ---------------------------------------------------------------------------
 
 def conversion_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from tests.oracle import assert_same_rows, expected_rows
 
 CORE = ["lane_conversion_exact", "lane_conversion_script", "impression_click_attribution", "conversion_row_counts",
         "lane_mapping_audit", "recommendation_precision", "user_recommendation_share"]
-QUERIES = [n for n in names() if n != "lane_conversion_groups"]
+QUERIES = [n for n in names() if n not in ("lane_conversion_groups", "lane_reach_weekly_exact")]
 
 
 def _run(spark, folder, name):
@@ -28,3 +28,13 @@ def test_query_matches_reference_on_odd_rows(spark, data_root, name):
 def test_core_query_matches_reference(spark, data_root, name, scale):
     folder = data_root / scale
     assert_same_rows(_run(spark, folder, name), expected_rows(folder, name), f"{name}@{scale}")
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.01"])
+def test_weekly_reach_estimates_are_close_to_exact(spark, data_root, scale):
+    folder = data_root / scale
+    exact = {(w, lane): n for w, lane, n in expected_rows(folder, "lane_reach_weekly_exact")}
+    got = {(r.week_end, r.lane_type): r.users_reached for r in jobs.lane_reach_weekly_job(spark, str(folder)).collect()}
+    assert got.keys() == exact.keys()
+    for k, n in exact.items():
+        assert abs(got[k] - n) <= max(2, 0.05 * n), (k, got[k], n)
