@@ -34,8 +34,3 @@ def bucket(day, period: str) -> Column:
     if period == "month":
         return month_end(day)
     raise ValueError(f"unknown period {period!r}; expected one of {PERIODS}")
-
-
-def bucket_step_days(period: str) -> int | None:
-    """Spacing of consecutive labels in days, or None when it varies (months)."""
-    return {"day": 1, "week": 7}.get(period)

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from lanelens import schemas
 
 DEFAULT_CATEGORY = "General"
-CATEGORIES = ("General", "Issue", "Observation", "Action Item")
 
 
 @dataclass(frozen=True)

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import duckdb
 import pytest
-from pyspark.sql import functions as F
 
 from lanelens.functions.lanes import is_valid_lane, standardize_lane_type
 from lanelens.functions.numbers import rate_pct, share_2dp

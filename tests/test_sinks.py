@@ -10,7 +10,7 @@ from lanelens.plans import maintenance
 from lanelens.sources import notes as notes_store
 from lanelens.sources.csv_export import read_csv_summary, read_csv_text, typed_summary, write_csv
 from lanelens.sources.events import EventPaths, EventTables
-from lanelens.sources.summary import read_summary, replace_days, save_summary
+from lanelens.sources.summary import last_run, read_summary, replace_days, save_summary
 from tests.oracle import assert_same_rows
 
 D = dt.date
@@ -31,6 +31,16 @@ def test_replace_days_keeps_outside_and_empties_stale_days(spark, scratch):
         assert got == [(1, "old"), (2, "new"), (4, "new"), (5, "old")]
 
 
+def test_upsert_records_the_last_completed_run(spark, data_root, scratch):
+    folder = str(data_root / "sf0.001")
+    tables = EventTables.read(spark, EventPaths.in_folder(folder))
+    path = f"{scratch}/summary"
+    for as_of in (D(2026, 1, 1), jobs.DEFAULT_AS_OF):
+        maintenance.upsert_precision(spark, tables, path, as_of)
+    assert last_run(spark, path).first().as_of == jobs.DEFAULT_AS_OF
+    assert read_summary(spark, path, schemas.PRECISION_METRICS).columns == schemas.PRECISION_METRICS.names
+
+
 def test_reload_prunes_to_range(spark, scratch):
     path = f"{scratch}/summary"
     save_summary(_summary(spark, [(D(2024, 1, d), "x") for d in range(1, 11)]), path)
