@@ -77,7 +77,7 @@ def _save_and_reload(spark: SparkSession, df: DataFrame, name: str, schema) -> D
 
 def lane_conversion_exact_job(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Compute the exact conversion summary, save it partitioned by day, report dropped rows, return it."""
-    counts = Observation("lane_conversion_rows")
+    counts = Observation()
     result = conversion_rows(spark, data_dir, as_of, observation=counts)
     saved = _save_and_reload(spark, result, "lane_conversion_exact", schemas.LANE_CONVERSION)
     metrics = counts.get
@@ -90,7 +90,7 @@ def lane_conversion_job(spark: SparkSession, data_dir: str, as_of: dt.date = DEF
                         lg_config_k: int = 14) -> DataFrame:
     """The dashboard's conversion summary with HyperLogLog sketch user estimates, saved and returned."""
     t = _tables(spark, data_dir)
-    counts = Observation("lane_conversion_hll_rows")
+    counts = Observation()
     result = lane_conversion(t.lane_views, t.asset_selects, t.playback_requests, ConversionOptions(as_of=as_of),
                              exact=False, lg_config_k=lg_config_k, observation=counts)
     saved = _save_and_reload(spark, result, "lane_conversion", schemas.LANE_CONVERSION)

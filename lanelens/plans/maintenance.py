@@ -51,7 +51,7 @@ def upsert_conversion(spark: SparkSession, tables: EventTables, summary_path: st
     """
     opts = ConversionOptions(as_of=as_of)
     first, last = conversion_window(as_of, opts)
-    loaded = Observation(f"conversion_rows_{as_of.isoformat()}")
+    loaded = Observation()
     result = lane_conversion(tables.lane_views, tables.asset_selects, tables.playback_requests, opts,
                              observation=loaded)
     replace_days(spark, result, summary_path, schemas.LANE_CONVERSION, first, last)

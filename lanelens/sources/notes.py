@@ -62,14 +62,14 @@ def append_notes(spark: SparkSession, submissions: DataFrame, store: str, now: d
     nothing twice: ids already in the store are skipped with an anti-join on
     the store's id column.
     """
-    seen = Observation("note_submissions")
+    seen = Observation()
     observed = submissions.observe(seen, F.count(F.lit(1)).alias("submitted"),
                                    F.count_if(~valid_submission()).alias("rejected"))
     accepted = prepare_notes(observed, now).dropDuplicates(["id"])
     existing = read_notes(spark, store)
     if existing is not None:
         accepted = accepted.join(existing.select("id"), "id", "left_anti")
-    added = Observation("notes_added")
+    added = Observation()
     accepted = accepted.observe(added, F.count(F.lit(1)).alias("appended"))
     accepted.write.mode("append").partitionBy("note_date").parquet(store)
     metrics, appended = seen.get, added.get

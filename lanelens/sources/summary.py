@@ -103,7 +103,7 @@ def replace_days(spark: SparkSession, df: DataFrame, path: str, schema: StructTy
     The days written are gathered as a metric of the write itself (at most
     one value per day of the range), so ``df`` is computed once.
     """
-    written = Observation(f"days_written_{uuid.uuid4().hex}")
+    written = Observation()
     observed = df.select(*schema.names).observe(written, F.collect_set(partition).alias("days"))
     save_summary(observed, path, partition)
     days_written = set(written.get.get("days") or [])
