@@ -30,7 +30,12 @@ from lanelens.plans.conversion import (
     lane_mapping_audit,
     row_counts,
 )
-from lanelens.plans.precision import PrecisionOptions, recommendation_precision, user_recommendation_share
+from lanelens.plans.precision import (
+    PrecisionOptions,
+    precision_by_lane,
+    recommendation_precision,
+    user_recommendation_share,
+)
 from lanelens.plans.reach import click_latency, daily_lane_sketches, lane_reach
 from lanelens.session import new_work_path
 from lanelens.sources import notes as notes_store
@@ -137,6 +142,12 @@ def precision_approx_median_job(spark: SparkSession, data_dir: str, as_of: dt.da
     return recommendation_precision(t.lane_views, t.video_views, PrecisionOptions(as_of=as_of), approx_median=True)
 
 
+def precision_by_lane_job(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Recommendation precision split by the personalised lane the titles were shown in."""
+    t = _tables(spark, data_dir)
+    return precision_by_lane(t.lane_views, t.video_views, PrecisionOptions(as_of=as_of))
+
+
 def user_recommendation_share_job(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Per user, day, platform and tenant: recommended titles, titles watched later and the share."""
     t = _tables(spark, data_dir)

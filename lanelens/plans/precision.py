@@ -66,17 +66,19 @@ class PrecisionOptions:
         return day_window(self.as_of, self.lookback_days, None)
 
 
-def recommended_titles(lane_views: DataFrame, opts: PrecisionOptions) -> DataFrame:
-    """Distinct (user_id, base_date, device_platform, distribution_tenant, asset_id) of personalised lanes.
+def recommended_titles(lane_views: DataFrame, opts: PrecisionOptions, by_lane: bool = False) -> DataFrame:
+    """Distinct (user_id, base_date, device_platform, distribution_tenant[, lane_type], asset_id) of personalised lanes.
 
     Impressions with a null or empty title list contribute no row; an element
     without an id gives a row with a null ``asset_id`` so that its group exists.
+    With ``by_lane`` the standardized lane is kept as a key.
     """
     lane = standardize_lane_type("list_type", "list_name")
+    keys = [*USER_GROUP, "lane_type"] if by_lane else USER_GROUP
     return (lane_views
             .where(opts.recommendation_window() & lane.isin(*opts.lanes))
-            .select(*USER_GROUP, F.explode("asset_list").alias("_item"))
-            .select(*USER_GROUP, F.col("_item.asset_id").alias("asset_id"))
+            .select(*USER_GROUP, lane.alias("lane_type"), F.explode("asset_list").alias("_item"))
+            .select(*keys, F.col("_item.asset_id").alias("asset_id"))
             .distinct())
 
 
@@ -86,7 +88,7 @@ def watch_credits(video_views: DataFrame, opts: PrecisionOptions) -> DataFrame:
     return title_match_credits(views, MATCH_KEYS, min_lag=opts.min_lag, max_lag=opts.max_lag)
 
 
-def shares_from(recs: DataFrame, credits: DataFrame, opts: PrecisionOptions) -> DataFrame:
+def shares_from(recs: DataFrame, credits: DataFrame, opts: PrecisionOptions, by_lane: bool = False) -> DataFrame:
     """Per-user shares from recommended-title rows and watch credits (see :func:`user_recommendation_share`).
 
     Rows with a null user, tenant or title find no credit and are kept; the
@@ -95,15 +97,16 @@ def shares_from(recs: DataFrame, credits: DataFrame, opts: PrecisionOptions) ->
     with two different credits appears twice), planned by Spark as one
     expanded hash aggregation.
     """
+    group = [*USER_GROUP, "lane_type"] if by_lane else USER_GROUP
     credits = credits.withColumnRenamed("match_id", "asset_id").withColumnRenamed("rec_day", "base_date")
     matched = recs.join(credits, on=[*MATCH_KEYS, "asset_id", "base_date"], how="left")
     per_user = (matched
-                .groupBy(*USER_GROUP)
+                .groupBy(*group)
                 .agg(F.count_distinct("asset_id").alias("distinct_recommended"),
                      F.count_distinct("credit").alias("distinct_watched"),
                      F.bool_or(F.col("credit").isNotNull()).alias("watched_any_recommended")))
     return per_user.select(
-        *USER_GROUP,
+        *group,
         F.col("distinct_recommended").cast("long").alias("distinct_recommended"),
         F.col("distinct_watched").cast("long").alias("distinct_watched"),
         "watched_any_recommended",
@@ -122,19 +125,22 @@ def user_recommendation_share(lane_views: DataFrame, video_views: DataFrame, opt
     return shares_from(recommended_titles(lane_views, opts), watch_credits(video_views, opts), opts)
 
 
-def precision_from_shares(shares: DataFrame, approx_median: bool = False, accuracy: int = 10000) -> DataFrame:
-    """Per (day, registration, watched flag, tenant): distinct users and the median share (0 when none)."""
+def precision_from_shares(shares: DataFrame, approx_median: bool = False, accuracy: int = 10000,
+                          by_lane: bool = False) -> DataFrame:
+    """Per (day, registration, watched flag, tenant[, lane]): distinct users and the median share (0 when none)."""
     if approx_median:
         median = F.percentile_approx("pct_watched", 0.5, accuracy)
     else:
         median = F.median("pct_watched")
-    grouped = shares.groupBy("base_date", "is_registered", "watched_any_recommended", "distribution_tenant").agg(
-        F.count_distinct("user_id").alias("total_users"), median.alias("_median"))
+    keys = ["base_date", "is_registered", "watched_any_recommended", "distribution_tenant"]
+    if by_lane:
+        keys.append("lane_type")
+    grouped = shares.groupBy(*keys).agg(F.count_distinct("user_id").alias("total_users"), median.alias("_median"))
     return grouped.select(
         "base_date", "is_registered", "watched_any_recommended",
         F.col("total_users").cast("long").alias("total_users"),
         F.coalesce(F.col("_median").cast("double"), F.lit(0.0)).alias("median_recommendation_watch_ratio"),
-        "distribution_tenant",
+        "distribution_tenant", *(["lane_type"] if by_lane else []),
     )
 
 
@@ -143,3 +149,14 @@ def recommendation_precision(lane_views: DataFrame, video_views: DataFrame, opts
     """The precision summary; columns as ``schemas.PRECISION_METRICS``."""
     shares = user_recommendation_share(lane_views, video_views, opts)
     return schemas.conform(precision_from_shares(shares, approx_median=approx_median), schemas.PRECISION_METRICS)
+
+
+def precision_by_lane(lane_views: DataFrame, video_views: DataFrame, opts: PrecisionOptions) -> DataFrame:
+    """The precision summary split by personalised lane: a user's share is taken per lane.
+
+    Columns: those of the precision summary plus ``lane_type``; one row per
+    (day, registration, watched flag, tenant, lane).
+    """
+    recs = recommended_titles(lane_views, opts, by_lane=True)
+    shares = shares_from(recs, watch_credits(video_views, opts), opts, by_lane=True)
+    return precision_from_shares(shares, by_lane=True)
