@@ -72,6 +72,21 @@ def precision_rows(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_
     return recommendation_precision(t.lane_views, t.video_views, PrecisionOptions(as_of=as_of))
 
 
+def _computed_once(df: DataFrame) -> DataFrame:
+    """``df`` computed once and written to the shared working folder, for roll-ups that read it more than once.
+
+    A roll-up that needs its input twice (bounds and rows, a ranking and the
+    ranked rows, a calendar spine and the values) would otherwise recompute
+    the whole summary from the events for each use.  The written table also
+    cuts the lineage, so a lost executor never sends the roll-up back to the
+    events.
+    """
+    spark = df.sparkSession
+    path = new_work_path(spark, "summary_rows")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def _save_and_reload(spark: SparkSession, df: DataFrame, name: str, schema) -> DataFrame:
     path = new_work_path(spark, name)
     save_summary(df, path, create=True)
@@ -180,12 +195,12 @@ def conversion_trend_daily_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conversion_trend_weekly_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly (Tuesday..Monday) unweighted mean conversion rate, empty weeks as null."""
-    return rollups.conversion_trend(conversion_rows(spark, data_dir), "week")
+    return rollups.conversion_trend(_computed_once(conversion_rows(spark, data_dir)), "week")
 
 
 def conversion_trend_monthly_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly unweighted mean conversion rate labelled by month end, empty months as null."""
-    return rollups.conversion_trend(conversion_rows(spark, data_dir), "month")
+    return rollups.conversion_trend(_computed_once(conversion_rows(spark, data_dir)), "month")
 
 
 def top_lanes_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -205,17 +220,17 @@ def lane_mean_rate_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_lane_trend_daily_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily mean rate of the five lanes with the highest mean rate."""
-    return rollups.top_lane_trend(conversion_rows(spark, data_dir), "day")
+    return rollups.top_lane_trend(_computed_once(conversion_rows(spark, data_dir)), "day")
 
 
 def top_lane_trend_weekly_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly mean rate of the five best lanes, each gap-filled over its own weeks."""
-    return rollups.top_lane_trend(conversion_rows(spark, data_dir), "week")
+    return rollups.top_lane_trend(_computed_once(conversion_rows(spark, data_dir)), "week")
 
 
 def top_lane_trend_monthly_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly mean rate of the five best lanes, each gap-filled over its own months."""
-    return rollups.top_lane_trend(conversion_rows(spark, data_dir), "month")
+    return rollups.top_lane_trend(_computed_once(conversion_rows(spark, data_dir)), "month")
 
 
 def platform_distribution_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -225,7 +240,7 @@ def platform_distribution_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conversion_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Column profile of the conversion summary."""
-    return rollups.conversion_profile(conversion_rows(spark, data_dir))
+    return rollups.conversion_profile(_computed_once(conversion_rows(spark, data_dir)))
 
 
 def date_bounds_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -235,22 +250,22 @@ def date_bounds_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preset_last_7_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Conversion rows of the 'Last 7 Days' preset."""
-    return filters.apply_preset(conversion_rows(spark, data_dir), "Last 7 Days")
+    return filters.apply_preset(_computed_once(conversion_rows(spark, data_dir)), "Last 7 Days")
 
 
 def preset_last_30_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Conversion rows of the 'Last 30 Days' preset."""
-    return filters.apply_preset(conversion_rows(spark, data_dir), "Last 30 Days")
+    return filters.apply_preset(_computed_once(conversion_rows(spark, data_dir)), "Last 30 Days")
 
 
 def preset_last_90_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Conversion rows of the 'Last 90 Days' preset."""
-    return filters.apply_preset(conversion_rows(spark, data_dir), "Last 90 Days")
+    return filters.apply_preset(_computed_once(conversion_rows(spark, data_dir)), "Last 90 Days")
 
 
 def preset_full_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Conversion rows of the 'Full range' preset."""
-    return filters.apply_preset(conversion_rows(spark, data_dir), "Full range")
+    return filters.apply_preset(_computed_once(conversion_rows(spark, data_dir)), "Full range")
 
 
 def filter_range_job(spark: SparkSession, data_dir: str, start: dt.date | None = dt.date(2025, 11, 1),
@@ -287,7 +302,7 @@ def precision_monthly_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def precision_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Column profile of the precision summary."""
-    return rollups.precision_profile(precision_rows(spark, data_dir))
+    return rollups.precision_profile(_computed_once(precision_rows(spark, data_dir)))
 
 
 def precision_date_bounds_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -297,22 +312,22 @@ def precision_date_bounds_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def precision_preset_last_7_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision rows of the 'Last 7 Days' preset."""
-    return filters.apply_preset(precision_rows(spark, data_dir), "Last 7 Days")
+    return filters.apply_preset(_computed_once(precision_rows(spark, data_dir)), "Last 7 Days")
 
 
 def precision_preset_last_30_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision rows of the 'Last 30 Days' preset."""
-    return filters.apply_preset(precision_rows(spark, data_dir), "Last 30 Days")
+    return filters.apply_preset(_computed_once(precision_rows(spark, data_dir)), "Last 30 Days")
 
 
 def precision_preset_last_90_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision rows of the 'Last 90 Days' preset."""
-    return filters.apply_preset(precision_rows(spark, data_dir), "Last 90 Days")
+    return filters.apply_preset(_computed_once(precision_rows(spark, data_dir)), "Last 90 Days")
 
 
 def precision_preset_full_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision rows of the 'Full range' preset."""
-    return filters.apply_preset(precision_rows(spark, data_dir), "Full range")
+    return filters.apply_preset(_computed_once(precision_rows(spark, data_dir)), "Full range")
 
 
 def filter_precision_job(spark: SparkSession, data_dir: str, start: dt.date | None = None,
@@ -335,7 +350,7 @@ def precision_filter_choices_job(spark: SparkSession, data_dir: str) -> DataFram
 def filtered_conversion_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline totals over the 'Last 30 Days' preset for platform 'tv' or missing."""
     sel = ConversionSelection(preset="Last 30 Days", device_platform=("tv", "None"))
-    return rollups.conversion_summary(filters.apply_conversion_selection(conversion_rows(spark, data_dir), sel))
+    return rollups.conversion_summary(filters.apply_conversion_selection(_computed_once(conversion_rows(spark, data_dir)), sel))
 
 
 def filtered_top_lanes_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -348,25 +363,25 @@ def filtered_top_lanes_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def filtered_platform_distribution_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Platform totals and shares for tenant 'stream_de' over the 'Last 90 Days' preset."""
     sel = ConversionSelection(preset="Last 90 Days", distribution_tenant=("stream_de",))
-    return rollups.platform_distribution(filters.apply_conversion_selection(conversion_rows(spark, data_dir), sel))
+    return rollups.platform_distribution(filters.apply_conversion_selection(_computed_once(conversion_rows(spark, data_dir)), sel))
 
 
 def filtered_conversion_trend_weekly_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly mean rate of lanes 'recoforyoulane' and 'herolane' over the 'Last 90 Days' preset."""
     sel = ConversionSelection(preset="Last 90 Days", lane_type=("recoforyoulane", "herolane"))
-    return rollups.conversion_trend(filters.apply_conversion_selection(conversion_rows(spark, data_dir), sel), "week")
+    return rollups.conversion_trend(filters.apply_conversion_selection(_computed_once(conversion_rows(spark, data_dir)), sel), "week")
 
 
 def filtered_top_lane_trend_monthly_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly trend of the five best lanes for tenant 'stream_at' over the full range."""
     sel = ConversionSelection(preset="Full range", distribution_tenant=("stream_at",))
-    return rollups.top_lane_trend(filters.apply_conversion_selection(conversion_rows(spark, data_dir), sel), "month")
+    return rollups.top_lane_trend(filters.apply_conversion_selection(_computed_once(conversion_rows(spark, data_dir)), sel), "month")
 
 
 def filtered_precision_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision headline for registered users over the 'Last 30 Days' preset."""
     sel = PrecisionSelection(preset="Last 30 Days", is_registered=("yes",))
-    return rollups.precision_summary(filters.apply_precision_selection(precision_rows(spark, data_dir), sel))
+    return rollups.precision_summary(filters.apply_precision_selection(_computed_once(precision_rows(spark, data_dir)), sel))
 
 
 def filtered_precision_monthly_job(spark: SparkSession, data_dir: str) -> DataFrame:
