@@ -1,34 +1,52 @@
-"""Calendar spine: make every bucket between the first and last one present, empty ones as nulls.
+"""Calendar gap filling: every bucket between a series' first and last one, empty ones with null values.
 
-The spine is generated from the bounds of the data with ``sequence`` +
-``explode`` (one row per bucket, so its size is the number of weeks or months
-spanned, independent of the data volume) and left-joined to the bucket
-aggregates; nothing is collected to the driver.
+One pass over the bucket aggregates: a window per series finds each bucket's
+successor (``lead``), and each row emits itself followed by the labels
+strictly between it and its successor, with nulls in the value columns.  No
+calendar table is joined back, so the aggregates are read once, and nothing
+is collected to the driver.  Each series is one window partition whose size
+is its number of buckets (weeks or months spanned), independent of the data
+volume.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def _between(label: Column, following: Column, period: str) -> Column:
+    """Labels strictly between ``label`` and ``following`` (empty when adjacent or when there is no successor)."""
+    if period in ("day", "week"):
+        step = 1 if period == "day" else 7
+        gap = F.sequence(F.date_add(label, step), F.date_sub(following, step), F.expr(f"INTERVAL {step} DAYS"))
+        return F.when(F.datediff(following, label) > step, gap).otherwise(F.array().cast("array<date>"))
+    if period == "month":
+        first, last = F.add_months(F.trunc(label, "month"), 1), F.add_months(F.trunc(following, "month"), -1)
+        gap = F.transform(F.sequence(first, last, F.expr("INTERVAL 1 MONTH")), lambda d: F.last_day(d))
+        return F.when(F.months_between(F.trunc(following, "month"), F.trunc(label, "month")) > 1, gap) \
+            .otherwise(F.array().cast("array<date>"))
+    raise ValueError(f"unknown period {period!r}")
+
+
 def fill_calendar(df: DataFrame, label: str, period: str, by: list[str] | tuple[str, ...] = ()) -> DataFrame:
-    """Add the missing bucket labels between each group's first and last label.
+    """Add the missing bucket labels between each series' first and last label.
 
     ``df`` has one row per (``by``, ``label``) with end-of-bucket labels (a
     Monday for weeks, a month end for months); added rows carry nulls in the
-    other columns.  Each ``by`` group gets its own first..last range.
+    other columns.  Each ``by`` group is its own series with its own range.
     """
     by = list(by)
-    bounds = df.groupBy(*by).agg(F.min(label).alias("_lo"), F.max(label).alias("_hi"))
-    if period == "day":
-        spine = bounds.select(*by, F.explode(F.sequence("_lo", "_hi", F.expr("INTERVAL 1 DAY"))).alias(label))
-    elif period == "week":
-        spine = bounds.select(*by, F.explode(F.sequence("_lo", "_hi", F.expr("INTERVAL 7 DAYS"))).alias(label))
-    elif period == "month":
-        starts = bounds.select(*by, F.explode(F.sequence(F.trunc("_lo", "month"), F.trunc("_hi", "month"),
-                                                         F.expr("INTERVAL 1 MONTH"))).alias("_start"))
-        spine = starts.select(*by, F.last_day("_start").alias(label))
-    else:
-        raise ValueError(f"unknown period {period!r}")
-    return spine.join(df, on=[*by, label], how="left")
+    values = [c for c in df.columns if c not in (*by, label)]
+    following = F.lead(label).over(Window.partitionBy(*by).orderBy(label))
+    with_next = df.select(*by, label, *values, following.alias("_following"))
+
+    def entry(day: Column, filled: bool) -> Column:
+        cells = [(F.col(v) if filled else F.lit(None).cast(df.schema[v].dataType)).alias(v) for v in values]
+        return F.struct(day.alias(label), *cells)
+
+    own = F.array(entry(F.col(label), True))
+    gaps = F.transform(F.coalesce(_between(F.col(label), F.col("_following"), period),
+                                  F.array().cast("array<date>")),
+                       lambda d: entry(d, False))
+    return with_next.select(*by, F.inline(F.concat(own, gaps)))
