@@ -19,9 +19,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-NUMERIC_STATS = ("mean", "std", "min", "25%", "50%", "75%", "max")
-
-
 def _row(column: str, stat: str, num: Column | None = None, text: Column | None = None) -> Column:
     return F.struct(F.lit(column).alias("column_name"), F.lit(stat).alias("stat"),
                     (num if num is not None else F.lit(None)).cast("double").alias("num_value"),
@@ -63,29 +60,23 @@ def profile(df: DataFrame, text_columns: Sequence[str], numeric_columns: Sequenc
                       for c in text_columns])
     counts = (df.select(F.inline(pairs)).where(F.col("value").isNotNull())
               .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n")))
-    per_column = counts.groupBy("column_name").agg(
+    # One empty entry per text column, so that a column without values still gets its (null) statistics.
+    placeholders = df.sparkSession.range(1).select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.lit(None).cast("string").alias("value"),
+                 F.lit(0).cast("long").alias("n"))
+        for c in text_columns])))
+    per_column = counts.unionByName(placeholders).groupBy("column_name").agg(
         F.count("value").alias("unique"),
-        F.min_by("value", F.struct((-F.col("n")).alias("neg_n"), F.col("value"))).alias("top"),
-        F.max("n").alias("freq"))
-    stats = F.array(
-        F.struct(F.col("column_name"), F.lit("unique").alias("stat"), F.col("unique").cast("double").alias("num_value"),
-                 F.lit(None).cast("string").alias("text_value")),
-        F.struct(F.col("column_name"), F.lit("top").alias("stat"), F.lit(None).cast("double").alias("num_value"),
-                 F.col("top").alias("text_value")),
-        F.struct(F.col("column_name"), F.lit("freq").alias("stat"), F.col("freq").cast("double").alias("num_value"),
-                 F.lit(None).cast("string").alias("text_value")),
-    )
-    text_part = per_column.select(F.inline(stats))
-    # A text column with no non-null value still reports unique/top/freq, as nulls.
-    empty = [c for c in text_columns]
-    present = text_part.select("column_name").distinct()
-    all_text = df.sparkSession.createDataFrame([(c,) for c in empty], "column_name string")
-    missing = all_text.join(present, "column_name", "left_anti").select(F.inline(F.array(
-        F.struct(F.col("column_name"), F.lit("unique").alias("stat"), F.lit(None).cast("double").alias("num_value"),
-                 F.lit(None).cast("string").alias("text_value")),
-        F.struct(F.col("column_name"), F.lit("top").alias("stat"), F.lit(None).cast("double").alias("num_value"),
-                 F.lit(None).cast("string").alias("text_value")),
-        F.struct(F.col("column_name"), F.lit("freq").alias("stat"), F.lit(None).cast("double").alias("num_value"),
-                 F.lit(None).cast("string").alias("text_value")),
-    )))
-    return numeric_part.unionByName(text_part).unionByName(missing)
+        F.min_by("value", F.struct(F.col("value").isNull().alias("missing"), (-F.col("n")).alias("neg_n"),
+                                   F.col("value"))).alias("top"),
+        F.max(F.when(F.col("value").isNotNull(), F.col("n"))).alias("freq"))
+
+    def stat(name: str, num: Column | None = None, text: Column | None = None) -> Column:
+        return F.struct(F.col("column_name"), F.lit(name).alias("stat"),
+                        (num if num is not None else F.lit(None)).cast("double").alias("num_value"),
+                        (text if text is not None else F.lit(None)).cast("string").alias("text_value"))
+
+    unique = F.when(F.col("unique") > 0, F.col("unique"))
+    text_part = per_column.select(F.inline(F.array(stat("unique", num=unique), stat("top", text=F.col("top")),
+                                                   stat("freq", num=F.col("freq")))))
+    return numeric_part.unionByName(text_part)

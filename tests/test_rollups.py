@@ -192,3 +192,15 @@ def test_approximate_median_position(spark, data_root, scale):
         assert positions, (k, m)
         target = math.ceil(n / 2)
         assert min(abs(p - target) for p in positions) <= 0.01 * n + 1, (k, m)
+
+
+def test_profile_of_all_null_and_empty_columns(spark):
+    rows = [(D(2024, 1, 1), "a", "yes", None, "t", 1, 1, None), (D(2024, 1, 2), "a", "yes", None, "t", 2, 0, None)]
+    got = {(r.column_name, r.stat): (r.num_value, r.text_value)
+           for r in rollups.conversion_profile(conversion(spark, rows)).collect()}
+    assert got[("device_platform", "count")] == (0.0, None)
+    assert got[("device_platform", "unique")] == (None, None) and got[("device_platform", "top")] == (None, None)
+    assert got[("conversion_rate_pct", "mean")] == (None, None) and got[("conversion_rate_pct", "std")] == (None, None)
+    assert got[("distinct_user_clicks", "std")][0] == pytest.approx(0.7071067811865476)
+    empty = {(r.column_name, r.stat) for r in rollups.conversion_profile(conversion(spark, [])).collect()}
+    assert ("lane_type", "top") in empty and ("base_date", "min") in empty and len(empty) == 43
