@@ -11,7 +11,7 @@ Python runs per row.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanelens.functions.columns import as_column
@@ -53,22 +53,11 @@ PERSONALISED_LANES: tuple[str, ...] = (
 VALID_LANE_PATTERN = r"^[a-zA-Z_]+\z"
 
 
-def standardize_lane_type(raw_type, raw_name, screen=None) -> Column:
-    """Standardized lane of a raw (type, name[, screen]) triple; first matching rule wins.
-
-    ``LIKE`` tests are case-sensitive and ``ILIKE`` tests are not, as in SQL; a
-    test on a null value is not a match.  When no rule matches, the raw type is
-    returned unchanged (a null type stays null).  Without ``screen`` the search
-    rule's catalogue-on-search-screen branch cannot fire.
-    """
-    t = as_column(raw_type)
-    n = as_column(raw_name)
-    t_low = F.lower(t)
-    n_low = F.lower(n)
-
+def _lane_rules(t: Column, n: Column, s: Column | None, t_low: Column, n_low: Column, s_low: Column | None) -> Column:
+    """The ordered rules over raw type/name/screen and their lower-case forms."""
     search = t.like("%search%") | n_low.like("search%")
-    if screen is not None:
-        search = search | ((t_low == "catalogue") & (F.lower(as_column(screen)) == "search"))
+    if s is not None:
+        search = search | ((t_low == "catalogue") & (s_low == "search"))
 
     rules: list[tuple[Column, str]] = [
         (n_low.like("weil du%gesehen hast"), "becauseyouwatchedlane"),
@@ -77,14 +66,14 @@ def standardize_lane_type(raw_type, raw_name, screen=None) -> Column:
         ((t == "seasonlane") & (n == "trailers"), "trailerandclipslane"),
         (t == "trailer & clips", "trailerandclipslane"),
         ((t == "extras") & (n == "NaN"), "trailerandclipslane"),
-        (n.ilike("%highlights%"), "highlightslane"),
+        (n_low.like("%highlights%"), "highlightslane"),
         (t == "bookmark", "bookmarklane"),
         (t.isin("channel", "mediatek"), "channellane"),
         (search, "searchresult"),
         (t.isin("episode", "season", "folgen"), "seasonlane"),
         (t_low.isin("morelikethis", "recommend", "mlt") | n_low.isin("ähnliche videos", "recommendation"),
          "morelikethis"),
-        ((t == "recoforyoulane") | n.ilike("Empfehlungen für dich") | t.ilike("rfy"), "recoforyoulane"),
+        ((t == "recoforyoulane") | (n_low == "empfehlungen für dich") | (t_low == "rfy"), "recoforyoulane"),
         ((t == "live") | t.like("%livelane%") | (n == "Live-TV"), "livelane"),
         ((n == "Beliebt auf Joyn") & (t == "standard"), "popularonjoynlane"),
         (t == "standard", "standardlane"),
@@ -105,6 +94,39 @@ def standardize_lane_type(raw_type, raw_name, screen=None) -> Column:
     return out.otherwise(t)
 
 
+def standardize_lane_type(raw_type, raw_name, screen=None) -> Column:
+    """Standardized lane of a raw (type, name[, screen]) triple; first matching rule wins.
+
+    ``LIKE`` tests are case-sensitive and ``ILIKE`` tests are not (they compare
+    lower-case forms), as in SQL; a test on a null value is not a match.  When
+    no rule matches, the raw type is returned unchanged (a null type stays
+    null).  Without ``screen`` the search rule's catalogue-on-search-screen
+    branch cannot fire.  For a DataFrame of events prefer :func:`with_lane`,
+    which lower-cases each field once per row.
+    """
+    t, n = as_column(raw_type), as_column(raw_name)
+    s = as_column(screen) if screen is not None else None
+    return _lane_rules(t, n, s, F.lower(t), F.lower(n), F.lower(s) if s is not None else None)
+
+
+def with_lane(df: DataFrame, raw_type: str, raw_name: str, screen: str | None = None,
+              out: str = "lane_type") -> DataFrame:
+    """``df`` with the standardized lane as column ``out`` (the raw columns are kept).
+
+    The lower-case forms of the fields are computed once per row in their own
+    projection (the optimizer keeps a non-trivial expression that is used
+    many times in a separate step), so the rules compare ready strings
+    instead of lower-casing the same text in every rule they test.
+    """
+    lowered = {"_lane_t_low": F.lower(F.col(raw_type)), "_lane_n_low": F.lower(F.col(raw_name))}
+    if screen is not None:
+        lowered["_lane_s_low"] = F.lower(F.col(screen))
+    lane = _lane_rules(F.col(raw_type), F.col(raw_name), F.col(screen) if screen is not None else None,
+                       F.col("_lane_t_low"), F.col("_lane_n_low"),
+                       F.col("_lane_s_low") if screen is not None else None)
+    return df.withColumns(lowered).withColumn(out, lane).drop(*lowered)
+
+
 def is_valid_lane(lane) -> Column:
     """True when the lane name is non-null and made only of ASCII letters and underscores."""
     c = as_column(lane)

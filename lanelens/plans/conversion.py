@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from lanelens import schemas
-from lanelens.functions.lanes import is_valid_lane, standardize_lane_type
+from lanelens.functions.lanes import is_valid_lane, standardize_lane_type, with_lane
 from lanelens.functions.numbers import rate_pct
 from lanelens.functions.users import registration_flag
 from lanelens.operators.attribution import attribute, follow_up_credits
@@ -81,11 +81,8 @@ class ConversionOptions:
 def impression_keys(lane_views: DataFrame, opts: ConversionOptions) -> DataFrame:
     """Distinct (user_id, base_date, lane_type, device_platform, distribution_tenant) of windowed impressions."""
     screen = "screen_name" if opts.use_screen else None
-    return (lane_views
-            .where(opts.impression_window())
-            .select("user_id", "base_date",
-                    standardize_lane_type("list_type", "list_name", screen).alias("lane_type"),
-                    "device_platform", "distribution_tenant")
+    return (with_lane(lane_views.where(opts.impression_window()), "list_type", "list_name", screen)
+            .select("user_id", "base_date", "lane_type", "device_platform", "distribution_tenant")
             .distinct())
 
 
@@ -105,10 +102,10 @@ def click_events(asset_selects: DataFrame, playback_requests: DataFrame, opts: C
     screen = "screen_name" if opts.use_screen else None
 
     def clicks(df: DataFrame, source: str) -> DataFrame:
-        return (df.where(opts.click_window())
-                .select("user_id", "distribution_tenant",
-                        standardize_lane_type("lane_type", "lane_label", screen).alias("lane_type"),
-                        "base_date", F.lit(source).alias("event_src")))
+        raw = df.where(opts.click_window()).select("user_id", "distribution_tenant", "base_date",
+                                                   F.col("lane_type").alias("raw_type"), "lane_label", "screen_name")
+        return (with_lane(raw, "raw_type", "lane_label", screen)
+                .select("user_id", "distribution_tenant", "lane_type", "base_date", F.lit(source).alias("event_src")))
 
     return clicks(asset_selects, ASSET_SELECT_SOURCE).unionByName(clicks(playback_requests, PLAYBACK_REQUEST_SOURCE))
 
@@ -185,8 +182,15 @@ def lane_conversion_groups(lane_views: DataFrame, asset_selects: DataFrame, play
 
 
 def keep_valid_lanes(groups: DataFrame) -> DataFrame:
-    """Drop summary rows whose lane is null or not only ASCII letters and underscores."""
-    return groups.where(is_valid_lane("lane_type"))
+    """Drop summary rows whose lane is null or not only ASCII letters and underscores.
+
+    The test is tied to an aggregated column (always true there) so that the
+    optimizer keeps it after the aggregation: pushed below it, the filter
+    would run the lane rules a second time on every raw event instead of
+    testing each summary row once.
+    """
+    kept = F.when(F.col("distinct_user_impressions") >= 0, is_valid_lane("lane_type"))
+    return groups.where(kept)
 
 
 def lane_conversion(lane_views: DataFrame, asset_selects: DataFrame, playback_requests: DataFrame,

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanelens import schemas
-from lanelens.functions.lanes import PERSONALISED_LANES, standardize_lane_type
+from lanelens.functions.lanes import PERSONALISED_LANES, with_lane
 from lanelens.functions.numbers import share_2dp
 from lanelens.functions.users import registration_flag
 from lanelens.operators.attribution import title_match_credits
@@ -73,11 +73,11 @@ def recommended_titles(lane_views: DataFrame, opts: PrecisionOptions, by_lane: b
     without an id gives a row with a null ``asset_id`` so that its group exists.
     With ``by_lane`` the standardized lane is kept as a key.
     """
-    lane = standardize_lane_type("list_type", "list_name")
     keys = [*USER_GROUP, "lane_type"] if by_lane else USER_GROUP
-    return (lane_views
-            .where(opts.recommendation_window() & lane.isin(*opts.lanes))
-            .select(*USER_GROUP, lane.alias("lane_type"), F.explode("asset_list").alias("_item"))
+    windowed = lane_views.where(opts.recommendation_window())
+    return (with_lane(windowed, "list_type", "list_name")
+            .where(F.col("lane_type").isin(*opts.lanes))
+            .select(*keys, F.explode("asset_list").alias("_item"))
             .select(*keys, F.col("_item.asset_id").alias("asset_id"))
             .distinct())
 
