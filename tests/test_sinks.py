@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
+import io
+import re
 from decimal import Decimal
 
 from lanelens import jobs, schemas
@@ -46,8 +49,11 @@ def test_reload_prunes_to_range(spark, scratch):
     save_summary(_summary(spark, [(D(2024, 1, d), "x") for d in range(1, 11)]), path)
     df = read_summary(spark, path, schemas.LANE_CONVERSION, D(2024, 1, 3), D(2024, 1, 5))
     assert sorted(r.base_date.day for r in df.collect()) == [3, 4, 5]
-    assert "PartitionFilters: [isnotnull(base_date" in df._jdf.queryExecution().executedPlan().toString() or \
-        "base_date" in str(df._jdf.queryExecution().executedPlan().toString())
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain(mode="formatted")
+    partition_filters = re.findall(r"PartitionFilters: \[([^\]]*)\]", out.getvalue())
+    assert partition_filters and "2024-01-03" in partition_filters[0] and "2024-01-05" in partition_filters[0]
     assert df.dtypes == [(f.name, f.dataType.simpleString()) for f in schemas.LANE_CONVERSION.fields]
 
 
