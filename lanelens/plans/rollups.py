@@ -32,6 +32,16 @@ def _mean(col: str) -> Column:
     return F.sum(F.col(col)).cast("double") / F.count(F.col(col))
 
 
+def by_day(df: DataFrame, column: str = "base_date") -> DataFrame:
+    """The rows ordered by day, earliest first, for display.
+
+    A global sort is a range-partitioning shuffle, so the jobs leave their
+    results unordered and only a display (or an export meant for people)
+    asks for this order.
+    """
+    return df.orderBy(F.col(column).asc_nulls_last())
+
+
 def conversion_summary(df: DataFrame) -> DataFrame:
     """One row: total_impressions, total_clicks, avg_conversion_rate.
 

@@ -204,3 +204,8 @@ def test_profile_of_all_null_and_empty_columns(spark):
     assert got[("distinct_user_clicks", "std")][0] == pytest.approx(0.7071067811865476)
     empty = {(r.column_name, r.stat) for r in rollups.conversion_profile(conversion(spark, [])).collect()}
     assert ("lane_type", "top") in empty and ("base_date", "min") in empty and len(empty) == 43
+
+
+def test_by_day_orders_for_display(spark):
+    rows = [(D(2024, 1, d), "a", "yes", "tv", "t", 1, 1, "1.00") for d in (3, 1, 2)]
+    assert [r.base_date.day for r in rollups.by_day(conversion(spark, rows)).collect()] == [1, 2, 3]
