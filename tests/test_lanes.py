@@ -5,7 +5,7 @@ from __future__ import annotations
 import duckdb
 import pytest
 
-from lanelens.functions.lanes import is_valid_lane, standardize_lane_type
+from lanelens.functions.lanes import is_valid_lane, standardize_lane_type, with_lane
 from lanelens.functions.numbers import rate_pct, share_2dp
 from lanelens.functions.users import registration_flag
 from lanelens.plans.reference_sql import lane_case
@@ -88,6 +88,14 @@ def test_rules_without_screen(lanes):
     assert [got[i] for i in range(len(CASES))] == [c[4] for c in CASES]
 
 
+def test_with_lane_equals_the_column_function(lanes):
+    with_screen = dict(with_lane(lanes, "t", "n", "s").select("i", "lane_type").collect())
+    without = dict(with_lane(lanes, "t", "n", out="lane").select("i", "lane").collect())
+    assert [with_screen[i] for i in range(len(CASES))] == [c[3] for c in CASES]
+    assert [without[i] for i in range(len(CASES))] == [c[4] for c in CASES]
+    assert with_lane(lanes, "t", "n", "s").columns == ["i", "t", "n", "s", "lane_type"]
+
+
 def test_rules_agree_with_reference_sql():
     con = duckdb.connect()
     con.execute("CREATE TABLE l (i INT, t VARCHAR, n VARCHAR, s VARCHAR)")
