@@ -35,6 +35,17 @@ def lane_reach(sketches: DataFrame, period: str = "week") -> DataFrame:
             .agg(F.hll_sketch_estimate(F.hll_union_agg("users_sketch")).cast("long").alias("users_reached")))
 
 
+def reach_between(sketches: DataFrame, start, end) -> DataFrame:
+    """Estimated distinct users per lane over the days ``start..end`` (inclusive), from daily sketches.
+
+    ``sketches`` may be read back from a saved, day-partitioned table; the day
+    test then prunes partitions and only the sketches of the range are merged.
+    """
+    in_range = sketches.where(F.col("base_date").between(F.lit(start), F.lit(end)))
+    return (in_range.groupBy("lane_type")
+            .agg(F.hll_sketch_estimate(F.hll_union_agg("users_sketch")).cast("long").alias("users_reached")))
+
+
 def click_latency(lane_views: DataFrame, asset_selects: DataFrame, playback_requests: DataFrame,
                   opts: ConversionOptions) -> DataFrame:
     """Per kept lane and days to the first click: impression keys clicked, and their share of the lane's clicks.
