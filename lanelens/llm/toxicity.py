@@ -88,28 +88,38 @@ def decode(word: str, model: dict[str, float]) -> str:
     return max(paths.values())[1].strip()
 
 
-def restored_words(text: str, restore: Callable[[str], str]) -> set[str]:
-    """The distinct words of a text in lower case, with disguised ones restored."""
+def _written_words(text: str) -> set[str]:
+    """The distinct words of a text in lower case, and those whose letters stand apart."""
     text = text.lower()
     words = set(text.split())
     if sum(len(w) == 1 for w in words) > 2:
         words.update(run[0].replace(" ", "") for run in _APART.finditer(text))
-    return {restore(w) for w in words}
+    return words
 
 
-class _Restorer(dict):
-    """What each word is restored to, computed once."""
+def restore(word: str, model: dict[str, float]) -> str:
+    """A word in lower case without signs around it, and decoded where it looks disguised."""
+    bare = _EDGES.sub("", word)
+    if _JOINED.match(bare):
+        bare = re.sub(r"[.\-_]", "", bare)
+    return decode(bare, model) if len(bare) < 40 and _DISGUISED.search(bare) else bare
 
-    def __init__(self, model: dict[str, float]) -> None:
-        self.model = model
 
-    def __missing__(self, word: str) -> str:
+def restored_words(text: str, model: dict[str, float]) -> set[str]:
+    """The distinct words of a text, restored."""
+    return {restore(w, model) for w in _written_words(text)}
+
+
+class _Remembered(dict):
+    """A function of a word, computed once for each."""
+
+    def __init__(self, function: Callable[[str], object]) -> None:
+        self.function = function
+
+    def __missing__(self, word: str) -> object:
         if len(self) > 500_000:
             self.clear()
-        bare = _EDGES.sub("", word)
-        if _JOINED.match(bare):
-            bare = re.sub(r"[.\-_]", "", bare)
-        out = self[word] = decode(bare, self.model) if len(bare) < 40 and _DISGUISED.search(bare) else bare
+        out = self[word] = self.function(word)
         return out
 
 
@@ -120,31 +130,22 @@ def _beginnings(word: str, how: Toxicity) -> list[str]:
 
 def _feature_counts(batches: Iterator[pa.RecordBatch], model: dict[str, float], how: Toxicity) -> Iterator[pa.RecordBatch]:
     counts = (Counter(), Counter())
-    restore = _Restorer(model).__getitem__
+    features = _Remembered(lambda w: _beginnings(restore(w, model), how)).__getitem__
     for batch in batches:
         for text, toxic in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist(), strict=True):
-            counts[toxic].update({f for w in restored_words(text or "", restore) for f in _beginnings(w, how)})
+            counts[toxic].update(set().union(*map(features, _written_words(text or ""))))
     names = list(counts[1])  # what no toxic document has can't speak for toxicity
     yield pa.RecordBatch.from_arrays([pa.array(names, pa.string()), *(pa.array([c[f] for f in names], pa.int64()) for c in counts)],
                                      ["feature", "clean", "toxic"])
 
 
 def _feature_lists(batches: Iterator[pa.RecordBatch], model: dict[str, float], how: Toxicity, places: dict[str, int]
-                   ) -> Iterator[list[list[int]]]:
-    """For each text of a batch, the places of its features."""
-    restore, known = _Restorer(model), {}
+                   ) -> Iterator[tuple[pa.RecordBatch, list[list[int]]]]:
+    """Each batch with the places of the features of its texts."""
+    features = _Remembered(
+        lambda w: tuple(places[f] for f in _beginnings(restore(w, model), how) if f in places)).__getitem__
     for batch in batches:
-        out = []
-        for text in batch.column("text").to_pylist():
-            found: set[int] = set()
-            for word in restored_words(text or "", restore.__getitem__):
-                if (of := known.get(word)) is None:
-                    if len(known) > 500_000:
-                        known.clear()
-                    of = known[word] = tuple(places[f] for f in _beginnings(word, how) if f in places)
-                found.update(of)
-            out.append(sorted(found))
-        yield batch, out
+        yield batch, [sorted(set().union(*map(features, _written_words(t or "")))) for t in batch.column("text").to_pylist()]
 
 
 def fit(lists: list[list[int]], labels: np.ndarray, size: int, rounds: int = 200, penalty: float = 1e-3) -> np.ndarray:
