@@ -6,12 +6,12 @@ spaced steps; registers of a union are the larger ones of each pair, and two
 registers agree about as often as the sets overlap.
 
 1. Documents with equal sets form one class; only classes are compared.
-2. Bands of registers that agree make two classes candidates.  In each bucket
-   all classes are compared with one of them, a different one in each band, and
-   what that leaves unconnected is then compared pair by pair.
-3. The overlap of candidates is estimated jointly from all registers by maximum
-   likelihood; those far from the limit go.
-4. The rest is confirmed on the full shingle sets.
+2. Bands of registers that agree make classes candidates.  In each bucket all
+   classes are paired with one of them, a different one in each band.  The
+   overlap of a pair is estimated jointly from all registers by maximum
+   likelihood, and what is not far below the limit is confirmed on the full sets.
+3. Buckets whose classes that leaves unconnected are compared in full, on the
+   full sets, in blocks: a task gives what is connected in its block, not pairs.
 
 Links are joined to groups by repeated joins (large-star and small-star steps),
 with every step written to the shared folder.
@@ -37,7 +37,9 @@ class NearDuplicates:
     """Documents are linked when ``100 * |intersection| >= percent * |union|`` of their shingle sets.
 
     ``rows`` registers make a band; there are as many bands as it takes to miss
-    a pair at the limit with a probability of at most ``miss``.
+    a pair at the limit with a probability of at most ``miss``.  ``base`` and
+    ``rate`` space the registers' steps; ``block`` classes of a bucket are
+    compared with as many others in one task.
     """
 
     shingle_words: int = 5
@@ -46,6 +48,7 @@ class NearDuplicates:
     miss: float = 1e-5
     base: float = 1.001
     rate: float = 20.0
+    block: int = 500
 
     @property
     def bands(self) -> int:
@@ -167,6 +170,44 @@ def _links(pairs: DataFrame, classes: DataFrame, sets: DataFrame, how: NearDupli
         lambda batches: _confirmed(batches, how), "a binary, b binary")
 
 
+def _joined_in_block(block: pa.Table, how: NearDuplicates) -> pa.Table:
+    """Each class of a block that is linked, also over others, with a smaller one, and that class."""
+    names = block.column("class").to_pylist()
+    order = sorted(range(len(names)), key=names.__getitem__)
+    sets = [np.frombuffer(block.column("elements")[i].as_buffer(), np.uint64) for i in order]
+    sizes = np.array([len(s) for s in sets])
+    _, shingle, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    row, shared = np.repeat(np.arange(len(sets)), sizes), times > 1
+    counts = shared[shingle]
+    row, column = row[counts], (np.cumsum(shared) - 1)[shingle[counts]]
+    both = np.zeros((len(sets), len(sets)), np.float32)
+    for start in range(0, int(shared.sum()), 4096):
+        here = (column >= start) & (column < start + 4096)
+        has = np.zeros((len(sets), min(4096, int(shared.sum()) - start)), np.float32)
+        has[row[here], column[here] - start] = 1
+        both += has @ has.T
+    np.fill_diagonal(both, sizes)
+    linked = 100 * both >= how.percent * (sizes[:, None] + sizes[None, :] - both)
+    least = np.arange(len(sets))
+    while (new := np.where(linked, least[None, :], len(sets)).min(1)).tolist() != least.tolist():
+        least = new
+    found = [(names[order[i]], names[order[k]]) for i, k in enumerate(least) if i != k]
+    return pa.table({"a": pa.array([f[0] for f in found], pa.binary()), "b": pa.array([f[1] for f in found], pa.binary())})
+
+
+def _links_in_open_buckets(shared: DataFrame, groups: DataFrame, sets: DataFrame, how: NearDuplicates) -> DataFrame:
+    """Connections between groups that meet in a bucket; a large bucket is dealt into pairs of blocks."""
+    named = (shared.join(groups.select(F.col("a").alias("class"), F.col("b").alias("of")), "class", "left")
+             .select("band", "class", F.coalesce("of", "class").alias("of")))
+    several = (named.groupBy("band").agg(F.min("of").alias("low"), F.max("of").alias("high"), F.count(F.lit(1)).alias("n"))
+               .where("low <> high").select("band", F.ceil(F.col("n") / how.block).cast("int").alias("parts")))
+    part, other = F.pmod(F.xxhash64("class"), F.col("parts")).cast("int"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+    dealt = (named.join(several, "band").select("band", "class", part.alias("part"), other.alias("other"))
+             .select("band", "class", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high")))
+    return dealt.join(sets, "class").groupBy("band", "low", "high").applyInArrow(
+        lambda block: _joined_in_block(block, how), "a binary, b binary")
+
+
 def connected(links: DataFrame) -> DataFrame:
     """Each linked node (``a``) with the smallest node that it reaches (``b``), by large-star and small-star steps."""
     def star(edges: DataFrame) -> DataFrame:
@@ -222,14 +263,7 @@ def group_documents(docs: DataFrame, how: NearDuplicates = NearDuplicates()) ->
     same_id = worded.join(ids, "doc_id").where("class <> low").select("class", "low")
     links = saved(_links(stars, classes, sets, how).union(same_id), "near-links")
     groups = connected(links)
-    named = shared.join(groups.select(F.col("a").alias("class"), F.col("b").alias("of")), "class", "left") \
-        .select("band", "class", F.coalesce("of", "class").alias("of"))
-    split = named.groupBy("band").agg(F.min("of").alias("low"), F.max("of").alias("high")).where("low <> high").select("band")
-    open_ = saved(named.join(split, "band", "left_semi"), "near-open")
-    rest = (open_.select("band", F.col("class").alias("a"), F.col("of").alias("of_a"))
-            .join(open_.select("band", F.col("class").alias("b"), F.col("of").alias("of_b")), "band")
-            .where("of_a < of_b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    groups = connected(links.union(_links(rest, classes, sets, how)))
+    groups = connected(links.union(_links_in_open_buckets(shared, groups, sets, how)))
     return _by_document(every, first, groups)
 
 
