@@ -450,9 +450,20 @@ def dashboard_refresh_job(spark: SparkSession, data_dir: str, as_of: dt.date = D
     root = new_work_path(spark, "dashboard")
     board = maintenance.refresh_dashboard(spark, _tables(spark, data_dir), f"{root}/lane_conversion",
                                           f"{root}/precision_metrics", as_of)
+    maintenance.save_rollups(board, f"{root}/rollups")
     return maintenance.headline(board)
 
 
+def dashboard_rollups_job(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF,
+                          conversion_selection: ConversionSelection = ConversionSelection(),
+                          precision_selection: PrecisionSelection = PrecisionSelection()) -> DataFrame:
+    """Refresh both saved summaries, then compute and save everything the dashboard shows for the selections."""
+    root = new_work_path(spark, "dashboard")
+    board = maintenance.refresh_dashboard(spark, _tables(spark, data_dir), f"{root}/lane_conversion",
+                                          f"{root}/precision_metrics", as_of, conversion_selection, precision_selection)
+    return maintenance.save_rollups(board, f"{root}/rollups")
+
+
 # ---- streams ---------------------------------------------------------------------------------------
 
 def _stream_source(path: str) -> str:

@@ -10,7 +10,7 @@ active days.
 Here the window is turned into an exact equi-join instead: every follow-up
 day ``f`` is expanded into the exposure days it can answer for,
 ``f - max_lag .. f - min_lag`` (at most ``max_lag - min_lag + 1`` rows), and
-the exposure joins on equal day.  Follow-ups are first reduced to distinct
+the exposure joins on equal day.  The expanded rows are reduced to distinct
 keys, with the map-side partial aggregate collapsing repeats before the
 shuffle, so a hot user or a redelivered event costs no more than one row per
 key and day.  The join is then one-to-at-most-one per exposure key, with no

@@ -42,13 +42,13 @@ def in_values(df: DataFrame, column: str, values: Sequence | None, null_choice:
     """Rows whose value is in ``values``; an empty list does not filter.
 
     With ``null_choice``, the text 'None' (or a None) in the list selects rows
-    whose value is null as well.  Without it, nulls never pass.
+    whose value is null, besides those whose text is 'None'.  Without it, nulls never pass.
     """
     if not values:
         return df
     values = list(values)
     wants_null = null_choice and any(v is None or v == NULL_CHOICE for v in values)
-    concrete = [v for v in values if v is not None and not (null_choice and v == NULL_CHOICE)]
+    concrete = [v for v in values if v is not None]
     col = F.col(column)
     cond = col.isin(*concrete) if concrete else F.lit(False)
     if wants_null:

@@ -10,10 +10,12 @@ from __future__ import annotations
 import datetime as dt
 import logging
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField
 
 from lanelens import schemas
 from lanelens.operators.filters import (
@@ -199,6 +201,45 @@ def refresh_dashboard(spark: SparkSession, tables: EventTables, conversion_path:
     return dashboard_rollups(conversion, precision, conversion_selection, precision_selection)
 
 
+# The roll-ups a refresh saves, with the columns that tell their rows apart.
+ROLLUP_KEYS: dict[str, tuple[str, ...]] = {
+    "conversion_summary": (),
+    "conversion_trend_daily": ("base_date",),
+    "conversion_trend_weekly": ("week_end",),
+    "conversion_trend_monthly": ("month_end",),
+    "top_lanes": ("lane_type",),
+    "overall_median_rate": (),
+    "lane_mean_rate": ("lane_type",),
+    "top_lane_trend_daily": ("lane_type", "base_date"),
+    "top_lane_trend_weekly": ("lane_type", "week_end"),
+    "top_lane_trend_monthly": ("lane_type", "month_end"),
+    "platform_distribution": ("device_platform",),
+    "conversion_profile": ("column_name", "stat"),
+    "precision_summary": (),
+    "precision_monthly": ("month_start",),
+}
+
+
+def _long_form(name: str, rollup: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """One row per row and column outside the key: ``rollup, item, metric, value, text``."""
+    def cell(field: StructField) -> Column:
+        text = isinstance(field.dataType, StringType)
+        return F.struct(F.lit(field.name).alias("metric"),
+                        F.lit(None).cast("double").alias("value") if text else F.col(field.name).cast("double").alias("value"),
+                        F.col(field.name).alias("text") if text else F.lit(None).cast("string").alias("text"))
+
+    item = F.concat_ws("|", *[F.coalesce(F.col(k).cast("string"), F.lit("")) for k in keys]) if keys else F.lit("")
+    cells = F.array(*[cell(f) for f in rollup.schema.fields if f.name not in keys])
+    return rollup.select(F.lit(name).alias("rollup"), item.alias("item"), F.inline(cells))
+
+
+def save_rollups(dashboard: Dashboard, path: str) -> DataFrame:
+    """Compute the dashboard's roll-ups, save them as one table in long form and return it."""
+    rows = reduce(DataFrame.unionByName, (_long_form(n, dashboard.rollups[n], keys) for n, keys in ROLLUP_KEYS.items()))
+    rows.coalesce(8).write.mode("overwrite").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def headline(dashboard: Dashboard) -> DataFrame:
     """One row with both tabs' headline numbers; the precision headline enters as a scalar sub-query."""
     prec = dashboard.rollups["precision_summary"]

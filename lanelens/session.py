@@ -3,13 +3,14 @@
 Jobs that save tables (summaries, exports, the notes store, streaming state)
 write below the folder the cluster names in ``spark.checkpoint.dir``; that
 folder is shared by all executors, so a lost executor never takes saved work
-with it.  A session without that setting (a local test session) gets a fresh
-folder of its own.
+with it.  Only a session that runs in one process may do without that setting;
+it gets a fresh folder of its own.
 """
 
 from __future__ import annotations
 
 import logging
+import re
 import tempfile
 import uuid
 
@@ -51,8 +52,9 @@ def build_session(master: str | None = None, shuffle_partitions: int = 2000, app
 def work_root(spark: SparkSession) -> str:
     """The shared working folder: the session's checkpoint folder, set up from ``spark.checkpoint.dir``.
 
-    When the session names no checkpoint folder (a local session), a fresh
-    local folder is created and set as the checkpoint folder.
+    A session in one process (master ``local``) that names no checkpoint folder
+    gets a fresh local one.  On a cluster each machine would see a folder of its
+    own there, so the setting is required.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -60,6 +62,8 @@ def work_root(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if not re.fullmatch(r"local(\[.*\])?", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="lanelens-")
         log.warning("spark.checkpoint.dir is not set; using local folder %s", configured)
     sc.setCheckpointDir(configured)

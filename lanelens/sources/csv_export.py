@@ -25,19 +25,26 @@ CSV_OPTIONS = {
 }
 
 
+# What a quoted empty field reads as, before it becomes empty text: no export holds this character.
+EMPTY_TEXT = "\x00"
+
+
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write ``df`` as CSV files with a header line below ``path``."""
     df.write.mode(mode).options(**CSV_OPTIONS).csv(path)
 
 
 def read_csv_text(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """Read CSV files written by :func:`write_csv` with every column as text (empty fields as null).
+    """Read CSV files written by :func:`write_csv` with every column as text.
+
+    An empty field is null, a quoted empty one is empty text.
 
     Quoted fields may span lines, so each file is parsed whole (``multiLine``);
     the export's files are one per write task, which keeps the read parallel.
     """
     schema = StructType([StructField(c, StringType(), True) for c in columns])
-    return spark.read.options(**CSV_OPTIONS).option("multiLine", "true").schema(schema).csv(path)
+    text = spark.read.options(**CSV_OPTIONS).options(multiLine="true", emptyValue=EMPTY_TEXT).schema(schema).csv(path)
+    return text.select(*[F.when(F.col(c) == EMPTY_TEXT, "").otherwise(F.col(c)).alias(c) for c in columns])
 
 
 def typed_summary(text: DataFrame, schema: StructType, zero_fill: tuple[str, ...] = ()) -> DataFrame:
