@@ -20,6 +20,7 @@ import re
 import struct
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -38,12 +39,15 @@ from lanelens.session import new_work_path
 #: Stands for a null document id in a record.
 NO_ID = -(1 << 63)
 #: Pieces of text whose ids a worker remembers (about 200 bytes each).
-REMEMBERED = 1_000_000
+REMEMBERED = 1_500_000
 
 # How byte-level BPE vocabularies split a text before they merge bytes: no token crosses such a boundary.
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-# Text in which words are parted by single blanks or line feeds only can be split without the pattern.
-UNEVEN = re.compile(r"^\s|\s$|\s\s|[^\S \n]|[\x1c-\x1f]")
+# Text without these, in which single blanks or line feeds part the words, can be split without the pattern.
+OTHER_SPACE = re.compile("[\t\r\v\f\x1c-\x1f\x85\xa0\u1680\u180e\u2000-\u200b\u2028\u2029\u202f\u205f\u3000\ufeff]")
+# Byte-level vocabularies write each byte as a visible character: Latin-1 ones stand for themselves, the others follow from 256 on.
+_VISIBLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+BYTE_NAMES = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _VISIBLE)}
 
 
 class PieceEncoder:
@@ -61,8 +65,11 @@ class PieceEncoder:
                 for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _learn(self, pieces: set[str]) -> None:
-        new = list(pieces.difference(self.pieces))
-        self.pieces.update(zip(new, self._whole(new), strict=True))
+        merge, code = self.tokenizer.model.tokenize, self.type.char.upper()
+        for piece in pieces.difference(self.pieces):
+            plain = piece.isascii() and piece.isprintable()
+            named = piece.replace(" ", chr(BYTE_NAMES[32])) if plain else piece.encode().decode("latin-1").translate(BYTE_NAMES)
+            self.pieces[piece] = array(code, [t.id for t in merge(named)]).tobytes()
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The token ids of each text, as bytes of ``type``."""
@@ -73,10 +80,12 @@ class PieceEncoder:
         for i, text in enumerate(texts):
             if any(s in text for s in self.special):
                 out[i] = self._whole([text])[0]
-            elif UNEVEN.search(text):
-                uneven.append(i)
             elif text:
-                lines[i] = [line.split(" ") for line in text.split("\n")]
+                split_lines = [line.split(" ") for line in text.split("\n")]
+                if OTHER_SPACE.search(text) or any("" in line for line in split_lines):
+                    uneven.append(i)
+                else:
+                    lines[i] = split_lines
             else:
                 out[i] = b""
         split = {i: PIECES.findall(texts[i]) for i in uneven}
