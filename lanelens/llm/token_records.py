@@ -15,13 +15,12 @@ reader can fetch records in any order.
 
 from __future__ import annotations
 
-import itertools
 import re
 import struct
 import uuid
 import zlib
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -50,6 +49,17 @@ _VISIBLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
 BYTE_NAMES = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _VISIBLE)}
 
 
+class _Remembered(dict):
+    """A function of a text, computed once for each."""
+
+    def __init__(self, function: Callable[[str], bytes]) -> None:
+        self.function = function
+
+    def __missing__(self, text: str) -> bytes:
+        out = self[text] = self.function(text)
+        return out
+
+
 class PieceEncoder:
     """Encodes texts with a byte-level BPE tokenizer, each distinct piece of text only once."""
 
@@ -57,51 +67,30 @@ class PieceEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.type = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.pieces: dict[str, bytes] = {}
-        self.words: dict[str, bytes] = {}  # of a word and the blank before it, by the word
-
-    def _whole(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, self.type).tobytes()
-                for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _learn(self, pieces: set[str]) -> None:
-        merge, code = self.tokenizer.model.tokenize, self.type.char.upper()
-        for piece in pieces.difference(self.pieces):
-            plain = piece.isascii() and piece.isprintable()
-            named = piece.replace(" ", chr(BYTE_NAMES[32])) if plain else piece.encode().decode("latin-1").translate(BYTE_NAMES)
-            self.pieces[piece] = array(code, [t.id for t in merge(named)]).tobytes()
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The token ids of each text, as bytes of ``type``."""
+        self.merge = self.tokenizer.model.tokenize
+        self.pieces = _Remembered(self._piece)
+        self.words = _Remembered(lambda word: self._split(" " + word))  # with the blank before it
+
+    def _piece(self, piece: str) -> bytes:
+        plain = piece.isascii() and piece.isprintable()
+        named = piece.replace(" ", chr(BYTE_NAMES[32])) if plain else piece.encode().decode("latin-1").translate(BYTE_NAMES)
+        return array(self.type.char, [t.id for t in self.merge(named)]).tobytes()
+
+    def _split(self, text: str) -> bytes:
+        return b"".join(map(self.pieces.__getitem__, PIECES.findall(text)))
+
+    def encode(self, text: str) -> bytes:
+        """The token ids of a text, as bytes of ``type``."""
+        if any(s in text for s in self.special):
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.type).tobytes()
         if len(self.pieces) + len(self.words) > REMEMBERED:
-            self.pieces, self.words = {}, {}
-        out: list[bytes | None] = [None] * len(texts)
-        uneven, lines = [], {}
-        for i, text in enumerate(texts):
-            if any(s in text for s in self.special):
-                out[i] = self._whole([text])[0]
-            elif text:
-                split_lines = [line.split(" ") for line in text.split("\n")]
-                if OTHER_SPACE.search(text) or any("" in line for line in split_lines):
-                    uneven.append(i)
-                else:
-                    lines[i] = split_lines
-            else:
-                out[i] = b""
-        split = {i: PIECES.findall(texts[i]) for i in uneven}
-        words = set(itertools.chain.from_iterable(line[1:] for of in lines.values() for line in of)).difference(self.words)
-        parts = {w: PIECES.findall(" " + w) for w in words}
-        heads = {line[0]: PIECES.findall(line[0]) for of in lines.values() for line in of}
-        self._learn({"\n"}.union(*split.values(), *parts.values(), *heads.values()))
-        piece = self.pieces.__getitem__
-        self.words.update((w, b"".join(map(piece, of))) for w, of in parts.items())
-        first = {w: b"".join(map(piece, of)) for w, of in heads.items()}
-        word, feed = self.words.__getitem__, piece("\n")
-        for i, of in split.items():
-            out[i] = b"".join(map(piece, of))
-        for i, of in lines.items():
-            out[i] = feed.join([first[line[0]] + b"".join(map(word, line[1:])) for line in of])
-        return out
+            self.pieces.clear()
+            self.words.clear()
+        lines = [line.split(" ") for line in text.split("\n")]
+        if OTHER_SPACE.search(text) or any("" in line for line in lines):
+            return self._split(text)
+        word = self.words.__getitem__
+        return self.pieces["\n"].join([self._split(line[0]) + b"".join(map(word, line[1:])) for line in lines])
 
 
 _encoders: dict[str, PieceEncoder] = {}
@@ -157,8 +146,8 @@ def _write_rows(batches: Iterator[pa.RecordBatch], folder: str, tokenizer: str,
         for start in range(0, batch.num_rows, 256):
             rows = batch.slice(start, 256)
             ids = [NO_ID if i is None else i for i in rows.column("doc_id").to_pylist()]
-            texts = encoder.encode([t or "" for t in rows.column("text").to_pylist()])
-            records = [frame(struct.pack("<q", i) + t + ending) for i, t in zip(ids, texts, strict=True)]
+            records = [frame(struct.pack("<q", i) + encoder.encode(t or "") + ending)
+                       for i, t in zip(ids, rows.column("text").to_pylist(), strict=True)]
             if out is None:
                 store.create_dir(path.rpartition("/")[0], recursive=True)
                 out = store.open_output_stream(path)
