@@ -15,8 +15,10 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from lanelens import schemas
 from lanelens.operators import filters
@@ -37,7 +39,9 @@ from lanelens.plans.precision import (
     user_recommendation_share,
 )
 from lanelens.plans.reach import click_latency, daily_lane_sketches, lane_reach
+from lanelens.plans.titles import tile_position_clicks, title_watch_rate
 from lanelens.session import new_work_path
+from lanelens.sources import event_store
 from lanelens.sources import notes as notes_store
 from lanelens.sources.csv_export import read_csv_text, write_csv
 from lanelens.sources.events import EventPaths, EventTables, read_table
@@ -181,6 +185,18 @@ def click_latency_job(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAU
     return click_latency(t.lane_views, t.asset_selects, t.playback_requests, ConversionOptions(as_of=as_of))
 
 
+def title_watch_rate_job(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Per recommended title and tenant: users it was shown to, those who watched it 1..7 days later, watch time."""
+    t = _tables(spark, data_dir)
+    return title_watch_rate(t.lane_views, t.video_views, PrecisionOptions(as_of=as_of))
+
+
+def tile_position_clicks_job(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Per lane and tile position: titles shown there, and those the same user clicked in the lane within 0..7 days."""
+    t = _tables(spark, data_dir)
+    return tile_position_clicks(t.lane_views, t.asset_selects, t.playback_requests, ConversionOptions(as_of=as_of))
+
+
 # ---- conversion roll-ups ---------------------------------------------------------------------------
 
 def conversion_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -424,6 +440,29 @@ def conversion_partition_upsert_job(spark: SparkSession, data_dir: str, first_as
     return read_summary(spark, path, schemas.LANE_CONVERSION)
 
 
+def conversion_daily_run_job(spark: SparkSession, data_dir: str, mornings: tuple[dt.date, ...] = (
+        dt.date(2026, 1, 5), dt.date(2026, 1, 6), dt.date(2026, 1, 20), DEFAULT_AS_OF)) -> DataFrame:
+    """Morning runs that compute only the days new arrivals can change; the conversion summary after the last one."""
+    path = new_work_path(spark, "conversion_daily")
+    tables = _tables(spark, data_dir)
+    for morning in mornings:
+        days = maintenance.daily_conversion_run(spark, tables, path, morning)
+        log.info("conversion run %s: %d days computed", morning, len(days))
+    return read_summary(spark, path, schemas.LANE_CONVERSION)
+
+
+def event_store_build_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store each event table by day with every event once; per source and day, how complete it is."""
+    root = new_work_path(spark, "event_store")
+    reports = []
+    for source in ("lane_views", "asset_selects", "playback_requests", "video_views"):
+        schema, store = schemas.EVENT_SCHEMAS[source], f"{root}/{source}"
+        raw = read_table(spark, getattr(EventPaths.in_folder(data_dir), source), source)
+        event_store.add_events(spark, raw, store, schema)
+        reports.append(event_store.completeness(raw, read_summary(spark, store, schema)).select(F.lit(source).alias("source"), "*"))
+    return reduce(DataFrame.unionByName, reports)
+
+
 def precision_partition_upsert_job(spark: SparkSession, data_dir: str, first_as_of: dt.date = dt.date(2026, 1, 1),
                                    as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Two daily runs into one precision summary (``first_as_of`` then ``as_of``); the table afterwards."""

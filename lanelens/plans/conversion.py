@@ -92,20 +92,20 @@ PLAYBACK_REQUEST_SOURCE = "vpr"
 
 
 def click_events(asset_selects: DataFrame, playback_requests: DataFrame, opts: ConversionOptions) -> DataFrame:
-    """Both click tables in the click window as (user_id, distribution_tenant, lane_type, base_date, event_src).
+    """Both click tables in the click window as (user_id, distribution_tenant, lane_type, base_date, asset_id, event_src).
 
     All event types count.  Duplicates are kept here (a union of all rows);
     they collapse in the credit aggregation that follows.  ``event_src`` tags
-    the table a click came from; the conversion job does not read it, so the
-    optimizer drops it again.
+    the table a click came from; the conversion job reads neither it nor the
+    clicked title, so the optimizer drops both again.
     """
     screen = "screen_name" if opts.use_screen else None
 
     def clicks(df: DataFrame, source: str) -> DataFrame:
         raw = df.where(opts.click_window()).select("user_id", "distribution_tenant", "base_date",
-                                                   F.col("lane_type").alias("raw_type"), "lane_label", "screen_name")
+                                                   F.col("lane_type").alias("raw_type"), "lane_label", "screen_name", "asset_id")
         return (with_lane(raw, "raw_type", "lane_label", screen)
-                .select("user_id", "distribution_tenant", "lane_type", "base_date", F.lit(source).alias("event_src")))
+                .select("user_id", "distribution_tenant", "lane_type", "base_date", "asset_id", F.lit(source).alias("event_src")))
 
     return clicks(asset_selects, ASSET_SELECT_SOURCE).unionByName(clicks(playback_requests, PLAYBACK_REQUEST_SOURCE))
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.errors import AnalysisException
@@ -28,7 +28,7 @@ from lanelens.plans import rollups
 from lanelens.plans.conversion import ConversionOptions, lane_conversion
 from lanelens.plans.precision import PrecisionOptions, recommendation_precision
 from lanelens.sources.events import EventTables
-from lanelens.sources.summary import read_summary, record_run, replace_days
+from lanelens.sources.summary import read_summary, record_run, recorded_runs, replace_days, save_summary
 
 log = logging.getLogger(__name__)
 
@@ -70,6 +70,65 @@ def upsert_precision(spark: SparkSession, tables: EventTables, summary_path: str
     record_run(spark, summary_path, as_of, "recommendation_precision")
 
 
+def changed_days(tables: EventTables, since: dt.date, until: dt.date) -> list[dt.date]:
+    """Impression days whose summary rows events received on ``since .. until - 1`` can change.
+
+    These are the days of new impressions, and the days up to a week before new clicks.
+    """
+    new = _received(tables, since, until)
+    opts = ConversionOptions.unbounded()
+    lag = F.explode(F.sequence(F.lit(opts.min_lag), F.lit(opts.max_lag)))
+    clicks = new.asset_selects.select("base_date").union(new.playback_requests.select("base_date")).distinct()
+    days = new.lane_views.select("base_date").union(clicks.select("base_date", lag.alias("lag")).select(
+        F.date_sub("base_date", F.col("lag")))).distinct()
+    return sorted(r.base_date for r in days.collect())  # bounded by the calendar
+
+
+def _received(tables: EventTables, since: dt.date | None, until: dt.date) -> EventTables:
+    """The impressions and clicks that arrived from ``since`` on and before ``until``."""
+    def midnight(day: dt.date) -> Column:
+        return F.lit(day.isoformat()).cast("timestamp_ntz")
+
+    arrived = F.col("received_at") < midnight(until)
+    if since is not None:
+        arrived = arrived & (F.col("received_at") >= midnight(since))
+    return replace(tables, **{name: getattr(tables, name).where(arrived)
+                              for name in ("lane_views", "asset_selects", "playback_requests")})
+
+
+def daily_conversion_run(spark: SparkSession, tables: EventTables, summary_path: str, as_of: dt.date) -> list[dt.date]:
+    """Bring the saved conversion summary to the morning of ``as_of``; returns the days computed.
+
+    The first run computes the whole look-back window.  A later one computes
+    the days that events received since the last run can change, and those
+    that have become old enough since; other days are not written.  The table
+    is that of a full computation over all events received before ``as_of``.
+    A day that the last run covered is done: repeating a run changes nothing,
+    and a run that stopped before it was recorded is done again in full.
+    """
+    runs = recorded_runs(spark, summary_path, "daily_conversion")
+    if runs and as_of <= runs[-1]:
+        return []
+    first, _ = conversion_window(runs[0] if runs else as_of)
+    _, last = conversion_window(as_of)
+    if runs:
+        _, done = conversion_window(runs[-1])
+        matured = {done + dt.timedelta(days=i + 1) for i in range((last - done).days)}
+        days = sorted(d for d in matured.union(changed_days(tables, runs[-1], as_of)) if first <= d <= last)
+    else:
+        days = [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
+    opts = ConversionOptions.unbounded()
+    known = _received(tables, None, as_of)
+    follow_ups = sorted({d + dt.timedelta(days=i) for d in days for i in range(opts.min_lag, opts.max_lag + 1)})
+    result = lane_conversion(known.lane_views.where(F.col("base_date").isin(*days)),
+                             known.asset_selects.where(F.col("base_date").isin(*follow_ups)),
+                             known.playback_requests.where(F.col("base_date").isin(*follow_ups)), opts)
+    # Events are only ever added, so no saved day can lose all its rows: replacing the days with rows is enough.
+    save_summary(schemas.conform(result, schemas.LANE_CONVERSION), summary_path)
+    record_run(spark, summary_path, as_of, "daily_conversion")
+    return days
+
+
 @dataclass(frozen=True)
 class BackfillReport:
     """Day ranges computed in this call, and the number of days skipped as already recorded."""

@@ -66,20 +66,27 @@ class PrecisionOptions:
         return day_window(self.as_of, self.lookback_days, None)
 
 
-def recommended_titles(lane_views: DataFrame, opts: PrecisionOptions, by_lane: bool = False) -> DataFrame:
-    """Distinct (user_id, base_date, device_platform, distribution_tenant[, lane_type], asset_id) of personalised lanes.
+def shown_titles(lane_views: DataFrame, opts: PrecisionOptions) -> DataFrame:
+    """One row per title shown in a personalised lane, with the user group's columns and ``lane_type``.
 
     Impressions with a null or empty title list contribute no row; an element
     without an id gives a row with a null ``asset_id`` so that its group exists.
-    With ``by_lane`` the standardized lane is kept as a key.
     """
-    keys = [*USER_GROUP, "lane_type"] if by_lane else USER_GROUP
+    keys = [*USER_GROUP, "lane_type"]
     windowed = lane_views.where(opts.recommendation_window())
     return (with_lane(windowed, "list_type", "list_name")
             .where(F.col("lane_type").isin(*opts.lanes))
             .select(*keys, F.explode("asset_list").alias("_item"))
-            .select(*keys, F.col("_item.asset_id").alias("asset_id"))
-            .distinct())
+            .select(*keys, F.col("_item.asset_id").alias("asset_id")))
+
+
+def recommended_titles(lane_views: DataFrame, opts: PrecisionOptions, by_lane: bool = False) -> DataFrame:
+    """Distinct (user_id, base_date, device_platform, distribution_tenant[, lane_type], asset_id) of personalised lanes.
+
+    With ``by_lane`` the standardized lane is kept as a key.
+    """
+    keys = [*USER_GROUP, "lane_type"] if by_lane else USER_GROUP
+    return shown_titles(lane_views, opts).select(*keys, "asset_id").distinct()
 
 
 def watch_credits(video_views: DataFrame, opts: PrecisionOptions) -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 from lanelens.operators.filters import between_dates
 
 PARTITION = "base_date"
+RUNS = StructType().add("job", "string").add("as_of", "date").add("completed_at", "timestamp")
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -119,7 +120,13 @@ def record_run(spark: SparkSession, path: str, as_of: dt.date, job: str) -> None
         .write.mode("append").parquet(f"{path.rstrip('/')}/_runs")
 
 
+def recorded_runs(spark: SparkSession, path: str, job: str) -> list[dt.date]:
+    """The as_of days of the job's completed runs, in order; empty before the first one."""
+    runs = try_read_summary(spark, f"{path.rstrip('/')}/_runs", RUNS)
+    return [] if runs is None else sorted(r.as_of for r in runs.where(F.col("job") == job).select("as_of").distinct().collect())
+
+
 def last_run(spark: SparkSession, path: str) -> DataFrame:
     """One row with the latest recorded as_of (null if none)."""
-    runs = spark.read.schema("job string, as_of date, completed_at timestamp").parquet(f"{path.rstrip('/')}/_runs")
+    runs = spark.read.schema(RUNS).parquet(f"{path.rstrip('/')}/_runs")
     return runs.agg(F.max_by("as_of", "completed_at").alias("as_of"))
