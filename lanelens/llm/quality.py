@@ -3,12 +3,14 @@
 A document's histograms of character classes and of common words are compared
 with references that are learned from the whole corpus, one per language.  The
 measure is the Jensen-Shannon distance (0: equal, 1: nothing in common); the
-nearest language counts, so the language need not be known.  Texts too short
-for a histogram to mean much are not judged by it.
+nearest language counts, so the language need not be known.  Common words that
+a text of its length should have, but lacks, count as divergence.  Texts too
+short for a histogram to mean much are not judged by it.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -38,14 +40,13 @@ CLASSES = {
 
 @dataclass(frozen=True)
 class QualityRules:
-    """Limits of the rules; a text of fewer characters or common words than the guards passes that comparison."""
+    """Limits of the rules; a text of fewer characters or words than the minimum passes that comparison."""
 
     min_words: int = 50
     max_repeat_percent: int = 50
     max_class_distance: float = 0.3
     max_word_distance: float = 0.6
     min_chars: int = 200
-    min_common: int = 30
 
 
 SPACE = r"\x20\x09-\x0D"
@@ -107,10 +108,14 @@ def _repeated_words(docs: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class References:
-    """Shares of the character classes (in order) and of the common words, by language."""
+    """Shares of the character classes (in order) and of each common word among these, by language.
+
+    ``common`` is the share of all words that are common ones.
+    """
 
     classes: dict[str, list[float]]
     words: dict[str, list[float]]
+    common: dict[str, float]
 
 
 def learn_references(counted: DataFrame) -> References:
@@ -119,7 +124,8 @@ def learn_references(counted: DataFrame) -> References:
     What reaches the driver is one number per language and class or common word.
     """
     bins = F.concat(F.transform("__classes", lambda n, k: F.struct(k.alias("k"), n.alias("n"))),
-                    F.transform("__common", lambda x: F.struct((x["k"] + 100).alias("k"), x["n"].alias("n"))))
+                    F.transform("__common", lambda x: F.struct((x["k"] + 100).alias("k"), x["n"].alias("n"))),
+                    F.array(F.struct(F.lit(-1).alias("k"), F.col("n_words").alias("n"))))
     rows = (counted.where(F.col("__lang").isin(*COMMON_WORDS)).select(F.col("__lang").alias("lang"), F.inline(bins))
             .groupBy("lang", "k").agg(F.sum("n").alias("n")).collect())
     found = {(r["lang"], r["k"]): r["n"] for r in rows}
@@ -129,11 +135,12 @@ def learn_references(counted: DataFrame) -> References:
             counts = [found.get((lang, k), 0) for k in bins_of]
             if sum(counts):
                 into[lang] = [c / sum(counts) for c in counts]
-    return References(classes, words)
+    common = {lang: sum(found.get((lang, k), 0) for k in range(100, 100 + len(WORDS))) / found[lang, -1] for lang in words}
+    return References(classes, words, common)
 
 
-def _distance(shares: str, reference: list[float]) -> Column:
-    """Jensen-Shannon distance, to base 2, of ``shares`` (structs of bin ``k`` and share ``p``) to a reference.
+def _divergence(shares: str | Column, reference: list[float]) -> Column:
+    """Twice the Jensen-Shannon divergence, to base 2, of ``shares`` (structs of bin ``k`` and share ``p``) from a reference.
 
     A bin that only the reference has adds its whole share there, so the sum
     runs over the document's own bins.
@@ -144,12 +151,28 @@ def _distance(shares: str, reference: list[float]) -> Column:
         p, q = x["p"], F.get(other, x["k"])
         return total + p * F.log2(2 * p / (p + q)) + F.when(q > 0, q * F.log2(2 * q / (p + q)) - q).otherwise(0.0)
 
-    return F.sqrt(F.greatest(F.aggregate(shares, F.lit(1.0), add), F.lit(0.0)) / 2)
+    return F.aggregate(shares, F.lit(1.0), add)
+
+
+def _class_distance(reference: list[float]) -> Column:
+    return F.sqrt(F.greatest(_divergence("__class_shares", reference), F.lit(0.0)) / 2)
+
+
+def _word_distance(reference: list[float], common: float, listed: int) -> Column:
+    """Distance of the common words to those expected in as many words of the language.
+
+    Missing ones are a bin that the reference lacks, so a text without common
+    words has nothing in common with it.  What a random sample of the expected
+    size diverges by on average is taken off: short texts are not judged by chance.
+    """
+    expected = F.greatest(F.col("__total"), F.col("n_words") * common, F.lit(1.0))
+    shares = F.transform("__common", lambda x: F.struct(x["k"].alias("k"), (x["n"] / expected).alias("p")))
+    chance = (listed - 1) / (8 * math.log(2)) / expected
+    return F.sqrt(F.greatest((_divergence(shares, reference) + 1 - F.col("__total") / expected) / 2 - chance, F.lit(0.0)))
 
 
-def _nearest(shares: str, references: dict[str, list[float]], enough: Column) -> Column:
-    """Distance to the nearest reference; null without references or without enough text."""
-    distances = [_distance(shares, q) for q in references.values()]
+def _nearest(distances: list[Column], enough: Column) -> Column:
+    """The smallest distance; null without references or without enough text."""
     if not distances:
         return F.lit(None).cast("double")
     return F.when(enough, F.least(*distances) if len(distances) > 1 else distances[0])
@@ -179,14 +202,15 @@ def judge(docs: DataFrame, rules: QualityRules = QualityRules(), carry: list[str
 def _verdict(counted: DataFrame, references: References, rules: QualityRules) -> DataFrame:
     total = F.aggregate("__common", F.lit(0), lambda a, x: a + x["n"])
     classes = F.transform("__classes", lambda n, k: F.struct(k.alias("k"), (n / F.col("__chars")).alias("p")))
-    words = F.transform("__common", lambda x: F.struct(x["k"].alias("k"), (x["n"] / F.col("__total")).alias("p")))
+    class_distances = [_class_distance(q) for q in references.classes.values()]
+    word_distances = [_word_distance(q, references.common[lang], len(COMMON_WORDS[lang])) for lang, q in references.words.items()]
     near = [F.coalesce(F.col(c) <= limit, F.lit(True)) for c, limit in
             (("class_distance", rules.max_class_distance), ("word_distance", rules.max_word_distance))]
     return (counted.withColumn("__total", total)
-            .withColumns({"__class_shares": F.filter(classes, lambda x: x["p"] > 0), "__word_shares": words})
+            .withColumn("__class_shares", F.filter(classes, lambda x: x["p"] > 0))
             .withColumns({
-                "class_distance": _nearest("__class_shares", references.classes, F.col("__chars") >= rules.min_chars),
-                "word_distance": _nearest("__word_shares", references.words, F.col("__total") >= rules.min_common),
+                "class_distance": _nearest(class_distances, F.col("__chars") >= rules.min_chars),
+                "word_distance": _nearest(word_distances, F.col("n_words") >= rules.min_words),
                 "base_failed": (F.col("n_words") < rules.min_words)
                 | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words"))})
             .withColumn("kept", ~F.col("base_failed") & near[0] & near[1]))

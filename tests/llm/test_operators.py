@@ -70,6 +70,18 @@ def test_repeated_windows_are_counted_as_by_hand(spark):
         assert got[i] == len({k + j for k, w in enumerate(windows) if windows.count(w) > 1 for j in range(3)})
 
 
+def test_long_texts_without_common_words_are_dropped(spark):
+    pick = random.Random(7)
+    common = [" ".join(_sentence(pick.random(), 1) if k % 3 else pick.choice(quality.COMMON_WORDS["en"]) for k in range(n))
+              for n in [60, 100, 400] * 20]
+    menus = [_sentence(1000 + n, n) for n in (60, 400, 3000)]
+    docs = _docs(spark, enumerate(common + menus)).withColumn("lang", F.when(F.col("doc_id") < len(common), "en"))
+    got = {r.doc_id: r for r in quality.judge(docs).collect()}
+    assert all(got[i].kept for i in range(len(common)))
+    assert not any(got[len(common) + i].kept or got[len(common) + i].base_failed for i in range(len(menus)))
+    assert all(got[len(common) + i].word_distance > 0.6 for i in range(len(menus)))
+
+
 def test_groups_equal_brute_force(spark):
     pick, texts = random.Random(5), []
     for group in range(12):
