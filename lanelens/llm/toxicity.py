@@ -134,7 +134,7 @@ def _feature_counts(batches: Iterator[pa.RecordBatch], model: dict[str, float],
     for batch in batches:
         for text, toxic in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist(), strict=True):
             counts[toxic].update(set().union(*map(features, _written_words(text or ""))))
-    names = list(counts[1])  # what no toxic document has can't speak for toxicity
+    names = list(counts[0].keys() | counts[1].keys())  # all of them: other tasks may have those this one lacks
     yield pa.RecordBatch.from_arrays([pa.array(names, pa.string()), *(pa.array([c[f] for f in names], pa.int64()) for c in counts)],
                                      ["feature", "clean", "toxic"])
 

@@ -161,6 +161,15 @@ def test_disguised_words_are_restored_and_found(spark):
     assert [got[1000 + i].predicted for i in range(3)] == [1, 1, 1]
 
 
+def test_clean_words_count_wherever_they_stand(spark):
+    rows = [(i, _sentence(i % 7, 40) + (" vermin" if i % 10 == 0 else "")) for i in range(400)]
+    labels = spark.createDataFrame([(i, int(i % 10 == 0)) for i in range(400)], "doc_id long, toxic int")
+    docs = _docs(spark, rows)
+    one, many = ({r.doc_id: r.score for r in toxicity.score_documents(d, labels).collect()}
+                 for d in (docs.coalesce(1), docs.repartition(40, "doc_id")))
+    assert many == pytest.approx(one, abs=1e-6)
+
+
 def test_the_nearest_licence_above_is_inherited(spark):
     files = [(1, "a/LICENSE", "Released under the MIT License."), (2, "a/b/COPYING.txt", "Licensed under the Apache License, Version 2.0."),
              (3, "a/b/c/x.py", "code"), (4, "a/x.py", "code"), (5, "x.py", "code"), (6, "a/b/y.py", "Licensed under CC BY-NC 4.0.\ncode")]
