@@ -1,10 +1,10 @@
 """Toxicity scores of texts whose words may be disguised.
 
 Leetspeak, letters set apart and letters repeated are seen as a noisy channel:
-each disguised word becomes a lattice of the letters that may stand behind its
+each word with signs becomes a lattice of the letters that may stand behind its
 characters, and a Viterbi search takes the likeliest path under a character
 language model counted over the whole corpus.  A linear model then scores the
-restored words; it is fitted on labelled documents only.
+words so read; it is fitted on labelled documents only.
 """
 
 from __future__ import annotations
@@ -26,10 +26,13 @@ DISGUISES = {
     "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c", "€": "e", "*": "aeiou",
 }
 _SIGNS = re.escape("".join(DISGUISES))
-_DISGUISED = re.compile(rf"[^\W\d_][{_SIGNS}]+[^\W\d_]|^[{_SIGNS}][^\W\d_]{{2}}|[^\W\d_]{{2}}[{_SIGNS}]$|(.)\1\1")
-_APART = re.compile(r"(?<!\S)\w(?: \w){3,}(?!\S)")
-_JOINED = re.compile(r"^\w(?:[.\-_]\w){3,}$")
-_EDGES = re.compile(r"^[^\w@$]+|[^\w@$!+]+$|([^\w\s])\1+$")
+_LETTER = re.compile(r"[^\W\d_]")
+_SIGN = re.compile(rf"[{_SIGNS}]")
+_APART = re.compile(rf"(?<!\S)[\w{_SIGNS}](?: [\w{_SIGNS}]){{3,}}(?!\S)")
+_JOINED = re.compile(rf"^[\w{_SIGNS}](?:[.\-_][\w{_SIGNS}]){{3,}}$")
+_AROUND = re.compile(rf"^[^\w{_SIGNS}]+|[^\w{_SIGNS}]+$")
+_EDGES = re.compile(r"^\W+|\W+$")
+_REPEATED = re.compile(r"(.)\1+")
 #: Letters of the language model; everything else is a gap.
 ALPHABET = " abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
 _N = len(ALPHABET)
@@ -71,43 +74,49 @@ def character_model(docs: DataFrame) -> dict[str, float]:
 
 def decode(word: str, model: dict[str, float]) -> str:
     """The likeliest letters behind a disguised word, by Viterbi search over the last two letters."""
-    paths = {"  ": (0.0, "")}
-    for i, seen in enumerate(word + " "):
+    paths: dict[str, tuple[float, tuple | None]] = {"  ": (0.0, None)}  # each path is its last letter and the path before
+    for seen in word + " ":
         options = [(c, -1.0) for c in DISGUISES.get(seen, "")]
         if seen.isalpha() or seen == " ":
             options.append((seen, 0.0))
-        following: dict[str, tuple[float, str]] = {}
-        for last, (score, text) in paths.items():
-            steps = [(last[1] + c, score + cost + model.get(last + c, model.get(last, -9.0)), text + c) for c, cost in options]
-            if i and seen == word[i - 1] or not options:
-                steps.append((last, score - 1.0, text))  # a repetition, or a sign that stands for nothing
-            for state, total, letters in steps:
+        if not options:
+            continue  # a sign that stands for nothing
+        following: dict[str, tuple[float, tuple | None]] = {}
+        for last, (score, path) in paths.items():
+            for c, cost in options:
+                step = model.get(last + c)
+                total = score + cost + (model.get(last, -9.0) if step is None else step)
+                state = last[1] + c
                 if state not in following or total > following[state][0]:
-                    following[state] = (total, letters)
-        paths = following or paths
-    return max(paths.values())[1].strip()
+                    following[state] = (total, (c, path))
+        paths = following
+    path, letters = max(paths.values(), key=lambda x: x[0])[1], []
+    while path:
+        letters.append(path[0])
+        path = path[1]
+    return "".join(reversed(letters)).strip()
 
 
 def _written_words(text: str) -> set[str]:
     """The distinct words of a text in lower case, and those whose letters stand apart."""
     text = text.lower()
-    words = set(text.split())
-    if sum(len(w) == 1 for w in words) > 2:
-        words.update(run[0].replace(" ", "") for run in _APART.finditer(text))
-    return words
+    return {*text.split(), *(run[0].replace(" ", "") for run in _APART.finditer(text))}
 
 
-def restore(word: str, model: dict[str, float]) -> str:
-    """A word in lower case without signs around it, and decoded where it looks disguised."""
-    bare = _EDGES.sub("", word)
+def readings(word: str, model: dict[str, float]) -> set[str]:
+    """What a word in lower case may say.
+
+    Signs at its edges may be letters or punctuation, and repeated letters may
+    be meant or not.  The letters alone can't tell ('!diot', 'a$$'), so each
+    of these readings is given, with the likeliest letters for the signs.
+    """
+    bare = word if word.isalpha() else _AROUND.sub("", word)
+    if bare.isalpha():  # one letter for each place, nothing to search
+        return {bare, _REPEATED.sub(r"\1", bare)}
     if _JOINED.match(bare):
         bare = re.sub(r"[.\-_]", "", bare)
-    return decode(bare, model) if len(bare) < 40 and _DISGUISED.search(bare) else bare
-
-
-def restored_words(text: str, model: dict[str, float]) -> set[str]:
-    """The distinct words of a text, restored."""
-    return {restore(w, model) for w in _written_words(text)}
+    found = {decode(w, model) if _SIGN.search(w) and _LETTER.search(w) else w for w in {bare, _EDGES.sub("", bare)}}
+    return found | {_REPEATED.sub(r"\1", w) for w in found if _LETTER.search(w)}
 
 
 class _Remembered(dict):
@@ -123,14 +132,18 @@ class _Remembered(dict):
         return out
 
 
-def _beginnings(word: str, how: Toxicity) -> list[str]:
-    """A word and its beginnings: compounds and endings vary more than how a word begins."""
-    return [word[:n] for n in range(how.shortest, min(len(word), how.longest) + 1)] + [word + " "]
+def _beginnings(written: str, model: dict[str, float], how: Toxicity) -> set[str]:
+    """The readings of a word and their beginnings: compounds and endings vary more than how a word begins."""
+    parts = set()
+    for word in readings(written, model):
+        parts.add(word + " ")
+        parts.update([word[:n] for n in range(how.shortest, min(len(word), how.longest) + 1)])
+    return parts
 
 
 def _feature_counts(batches: Iterator[pa.RecordBatch], model: dict[str, float], how: Toxicity) -> Iterator[pa.RecordBatch]:
     counts = (Counter(), Counter())
-    features = _Remembered(lambda w: _beginnings(restore(w, model), how)).__getitem__
+    features = _Remembered(lambda w: _beginnings(w, model, how)).__getitem__
     for batch in batches:
         for text, toxic in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist(), strict=True):
             counts[toxic].update(set().union(*map(features, _written_words(text or ""))))
@@ -143,7 +156,7 @@ def _feature_lists(batches: Iterator[pa.RecordBatch], model: dict[str, float], h
                    ) -> Iterator[tuple[pa.RecordBatch, list[list[int]]]]:
     """Each batch with the places of the features of its texts."""
     features = _Remembered(
-        lambda w: tuple(places[f] for f in _beginnings(restore(w, model), how) if f in places)).__getitem__
+        lambda w: tuple(places[f] for f in _beginnings(w, model, how) if f in places)).__getitem__
     for batch in batches:
         yield batch, [sorted(set().union(*map(features, _written_words(t or "")))) for t in batch.column("text").to_pylist()]
 

@@ -161,6 +161,15 @@ def test_disguised_words_are_restored_and_found(spark):
     assert [got[1000 + i].predicted for i in range(3)] == [1, 1, 1]
 
 
+def test_every_disguise_is_read(spark):
+    texts = ["the idiot is an ass", "what an idiot", "poop and a fool", "this is it"] * 20
+    model = toxicity.character_model(_docs(spark, enumerate(texts)))
+    disguised = {"idi07": "idiot", "1d107": "idiot", "a$$": "ass", "!diot": "idiot", "|diot,": "idiot", '"(idiot)!': "idiot",
+                 "idiot!!": "idiot", "p o o p": "poop", "i d ! 0 t": "idiot", "i.d.!.o.t": "idiot", "1d" + "i" * 60 + "0t": "idiot"}
+    for written, meant in disguised.items():
+        assert meant in set().union(*(toxicity.readings(w, model) for w in toxicity._written_words(f"so {written} there"))), written
+
+
 def test_clean_words_count_wherever_they_stand(spark):
     rows = [(i, _sentence(i % 7, 40) + (" vermin" if i % 10 == 0 else "")) for i in range(400)]
     labels = spark.createDataFrame([(i, int(i % 10 == 0)) for i in range(400)], "doc_id long, toxic int")
