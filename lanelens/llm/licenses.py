@@ -44,11 +44,16 @@ TEMPLATES = {
     "CC-BY-4.0": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."],
     "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0."],
     "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0."],
+    "CC-BY-ND-4.0": ["Licensed under CC BY-ND 4.0."],
+    "CC-BY-NC-SA-4.0": ["Licensed under CC BY-NC-SA 4.0."],
+    "CC-BY-NC-ND-4.0": ["Licensed under CC BY-NC-ND 4.0."],
     "CC0-1.0": ["Licensed under CC0 1.0 Universal, dedicated to the public domain."],
 }
+#: More licences that source headers name by identifier only.
+IDENTIFIERS = (*TEMPLATES, "BSD-2-Clause", "ISC", "LGPL-2.1", "EPL-2.0", "BSL-1.0", "Unlicense", "Zlib")
 #: Names of files that speak for their directory.
 LICENCE_FILE = r"(?i)^(licen[cs]e|copying|notice)([.\-_].*)?$"
-_WORD = re.compile(r"[a-z][a-z\-]*\d*|\d+(?:\.\d+)*")
+_WORD = re.compile(r"[a-z]+(?:-[a-z]+)*\d*|\d+(?:\.\d+)*")
 
 
 @dataclass(frozen=True)
@@ -58,19 +63,46 @@ class LicenceScan:
     least: float = 0.6
 
 
+def _templates() -> Iterator[tuple[str, list[str], bool]]:
+    """Licence and words of every template, and whether a passage must have all of them.
+
+    Identifiers differ in one word ('BSD-2-Clause'), so each word counts there.
+    One without a version ('MIT') may be any word, and is a notice in a header only.
+    """
+    for name, texts in TEMPLATES.items():
+        yield from ((name, _WORD.findall(text.lower()), False) for text in texts)
+    for name in IDENTIFIERS:
+        words = _WORD.findall(name.lower())
+        yield name, ["spdx-license-identifier", *words], True
+        if len(words) > 1:
+            yield name, words, True
+
+
 class Notices:
-    """TF-IDF vectors of the templates, as a posting list per word."""
+    """TF-IDF vectors of the templates, as a posting list per word.
 
-    def __init__(self, documents: int, containing: dict[str, int]) -> None:
+    Every passage with a cosine of ``least`` or more has one of the words in
+    ``telling``: the other words of a template weigh too little to reach it.
+    """
+
+    def __init__(self, documents: int, containing: dict[str, int], least: float) -> None:
         self.unknown = math.log(documents + 1) + 1  # the weight of a word that no document has
         self.idf = {w: math.log((documents + 1) / (n + 1)) + 1 for w, n in containing.items()}
         self.postings: dict[str, list[tuple[str, int, float]]] = defaultdict(list)
-        for name, texts in TEMPLATES.items():
-            for i, text in enumerate(texts):
-                counts = Counter(_WORD.findall(text.lower()))
-                norm = self.norm(counts)
-                for word, n in counts.items():
-                    self.postings[word].append((name, i, n * self.idf.get(word, self.unknown) / norm))
+        self.needed: dict[tuple[str, int], int] = {}
+        self.telling: set[str] = set()
+        for i, (name, words, whole) in enumerate(_templates()):
+            counts = Counter(words)
+            norm = self.norm(counts)
+            weights = {word: n * self.idf.get(word, self.unknown) / norm for word, n in counts.items()}
+            for word, weight in weights.items():
+                self.postings[word].append((name, i, weight))
+            self.needed[name, i] = len(counts) if whole else 1
+            rest = 0.0
+            for word in sorted(weights, key=lambda w: (self.idf.get(w, self.unknown), w)):
+                rest += weights[word] ** 2
+                if rest >= least ** 2 - 1e-9:
+                    self.telling.add(word)
 
     def norm(self, counts: Counter) -> float:
         return math.sqrt(sum((n * self.idf.get(w, self.unknown)) ** 2 for w, n in counts.items()))
@@ -78,9 +110,12 @@ class Notices:
     def best(self, counts: Counter) -> tuple[float, str | None]:
         """The highest cosine and its licence; the first by name of equal ones."""
         dots: dict[tuple[str, int], float] = defaultdict(float)
+        shared: Counter = Counter()
         for word, n in counts.items():
             for name, i, weight in self.postings.get(word, ()):
                 dots[name, i] += n * self.idf.get(word, self.unknown) * weight
+                shared[name, i] += 1
+        dots = {x: dot for x, dot in dots.items() if shared[x] >= self.needed[x]}
         if not dots:
             return 0.0, None
         (name, _), dot = min(dots.items(), key=lambda x: (-round(x[1], 9), x[0]))
@@ -89,7 +124,7 @@ class Notices:
 
 def vocabulary() -> set[str]:
     """The words of all templates."""
-    return {w for texts in TEMPLATES.values() for text in texts for w in _WORD.findall(text.lower())}
+    return {w for _, words, _ in _templates() for w in words}
 
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -97,25 +132,21 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for text in batch.column("text").to_pylist():
             counts[""] += 1
-            counts.update(words.intersection(re.split(r"[^a-z0-9.\-]+|[.\-]+(?![a-z0-9])", (text or "").lower())))
+            counts.update(words.intersection(_WORD.findall((text or "").lower())))
     yield pa.RecordBatch.from_arrays([pa.array(list(counts), pa.string()), pa.array(list(counts.values()), pa.int64())], ["word", "n"])
 
 
-#: Every notice has one of these; other passages need no vector.
-_HINT = re.compile(r"licen[cs]e|permi(?:ssion|tted)|public domain|redistribution", re.I)
-
-
 def _scan_rows(batches: Iterator[pa.RecordBatch], documents: int, containing: dict[str, int], least: float) -> Iterator[pa.RecordBatch]:
-    notices = Notices(documents, containing)
+    notices = Notices(documents, containing, least)
     for batch in batches:
         names, scores = [], []
         for text in batch.column("text").to_pylist():
             found = (0.0, None)
-            if text and _HINT.search(text):
-                for paragraph in re.split(r"\n\s*\n", text):
-                    lines = [Counter(_WORD.findall(line.lower())) for line in paragraph.split("\n") if _HINT.search(line)]
-                    whole = [Counter(_WORD.findall(paragraph.lower()))] if lines and "\n" in paragraph else []
-                    found = max([found, *map(notices.best, lines + whole)], key=lambda x: x[0])
+            if text and not notices.telling.isdisjoint(_WORD.findall(text.lower())):
+                for paragraph in re.split(r"\n\s*\n", text.lower()):
+                    lines = [x for x in map(_WORD.findall, paragraph.split("\n")) if not notices.telling.isdisjoint(x)]
+                    whole = [_WORD.findall(paragraph)] if lines and "\n" in paragraph else []
+                    found = max([found, *(notices.best(Counter(x)) for x in lines + whole)], key=lambda x: x[0])
             names.append(found[1] if found[0] >= least else None)
             scores.append(found[0])
         rest = [batch.column(c) for c in ("doc_id", "path")]
@@ -127,7 +158,8 @@ def scan_licences(files: DataFrame, how: LicenceScan = LicenceScan()) -> DataFra
     """One row per file: ``doc_id, path, license, score, inherited_from``.
 
     ``files`` has ``doc_id``, ``path`` (parts joined by '/') and ``text``.
-    ``score`` is the highest cosine in the file itself.  ``inherited_from`` is
+    ``score`` is the highest cosine in the file itself; passages that can't
+    reach the least one are left out of it.  ``inherited_from`` is
     the directory whose licence applies where the file has no notice of its
     own ('' is the top); of several licence files in a directory the best
     match counts, then the first path.  A null path inherits nothing, a null

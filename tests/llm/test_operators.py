@@ -186,3 +186,13 @@ def test_the_nearest_licence_above_is_inherited(spark):
            licenses.scan_licences(spark.createDataFrame(files, "doc_id long, path string, text string")).collect()}
     assert got == {1: ("MIT", None), 2: ("Apache-2.0", None), 3: ("Apache-2.0", "a/b"), 4: ("MIT", "a"), 5: (None, None),
                    6: ("CC-BY-NC-4.0", None)}
+
+
+def test_short_notices_and_source_headers_are_found(spark):
+    notices = {"CC BY-SA 4.0": "CC-BY-SA-4.0", "# SPDX-License-Identifier: Apache-2.0": "Apache-2.0", "CC-BY-4.0": "CC-BY-4.0",
+               "// SPDX-License-Identifier: GPL-3.0-only": "GPL-3.0", "/* SPDX-License-Identifier: MIT */\ncode": "MIT",
+               "SPDX-License-Identifier: BSD-2-Clause": "BSD-2-Clause", "SPDX-License-Identifier: LGPL-2.1-or-later": "LGPL-2.1",
+               "komm\nmit\nuns": None}
+    files = [(i, f"a/{i}.c", text) for i, text in enumerate(notices)] + [(100 + i, f"b/{i}.c", "int main") for i in range(50)]
+    got = {r.doc_id: r.license for r in licenses.scan_licences(spark.createDataFrame(files, "doc_id long, path string, text string")).collect()}
+    assert [got[i] for i in range(len(notices))] == list(notices.values())
