@@ -48,7 +48,7 @@ def write_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document without the passages of three lines or more that an earlier one has."""
+    """Every document without the passages of three lines or sentences or more that an earlier one has."""
     return line_dedup.remove_repeated_passages(_read(spark, folder, "documents"))
 
 

@@ -143,6 +143,15 @@ def test_later_passages_go_and_first_ones_stay(spark):
     assert got == {0: "a\nb\nc\nd", 1: "x\ny", 2: "a\nb", 3: "r\nr\nr"}
 
 
+def test_passages_inside_a_line_go_too(spark):
+    passage = "The first sentence is long. The second one is longer! Is the third one a question?"
+    texts = [passage, f"Something else stands before it. {passage} And more follows after.\nend", "By J. R. R. Tolk", "Of J. R. R. Tolk",
+             f"{passage}\nlast"]
+    got = {r.doc_id: (r.n_lines, r.n_removed, r.text) for r in line_dedup.remove_repeated_passages(_docs(spark, enumerate(texts))).collect()}
+    assert got == {0: (1, 0, passage), 1: (2, 0, "Something else stands before it. And more follows after.\nend"),
+                   2: (1, 0, texts[2]), 3: (1, 0, texts[3]), 4: (2, 1, "last")}
+
+
 def test_no_source_is_read_more_often_than_the_limit(spark):
     rows = [(i, _sentence(i, 20), "big" if i % 10 else "small") for i in range(1000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
