@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lanelens.llm import decontaminate, line_dedup, mixing, near_dedup, quality, sharding, token_records, toxicity, warc
+from lanelens.llm import (decontaminate, infill, line_dedup, mixing, near_dedup, quality, repeated_spans, sharding,
+                          token_records, toxicity, warc, whitening)
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -60,3 +61,28 @@ def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
 def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its toxicity score."""
     return toxicity.score_documents(_read(spark, folder, "documents"), _read(spark, folder, "labels"))
+
+
+def rearrange_for_infilling(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's form for infilling, with digests of the rearranged text and of the text restored from it."""
+    return infill.rearrange(_read(spark, folder, "documents"), with_text=False)
+
+
+def whiten_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every usable embedding on the four leading components, a row for each component."""
+    vectors = whitening.grid_vectors(_read(spark, folder, "embeddings"), "vec_id", "embedding")
+    model = whitening.fit(vectors, 4)
+    if model is None:
+        return spark.createDataFrame([], f"vec_id {vectors.schema['id'].dataType.simpleString()}, component int, n long, "
+                                         "deviation long, whitened double, explained double, identity_error double")
+    explained = F.array(*[F.lit(float(e)) for e in model.explained])
+    return (whitening.whiten(vectors, model)
+            .select(F.col("id").alias("vec_id"), F.col("deviation").cast("long"), F.posexplode("whitened").alias("place", "whitened"))
+            .select("vec_id", (F.col("place") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation",
+                    "whitened", F.get(explained, F.col("place")).alias("explained"), F.lit(model.identity_error).alias("identity_error")))
+
+
+def remove_repeated_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the words of passages of 35 words or more that stand anywhere else."""
+    left = repeated_spans.remove_repeated_spans(_read(spark, folder, "documents"), repeated_spans.RepeatedSpans(words=35))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))

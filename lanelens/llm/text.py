@@ -38,6 +38,8 @@ LOWER = np.arange(256)
 LOWER[65:91] += 32
 # The value of each byte of a word; white space counts nothing.
 _VALUES = np.where(WORD_BYTES, stream(256, 1)[LOWER], np.uint64(0))
+# The same with capital letters kept apart from small ones.
+AS_WRITTEN = np.where(WORD_BYTES, stream(256, 1), np.uint64(0))
 _powers = np.ones(1, np.uint64)
 
 
@@ -61,8 +63,8 @@ def text_blocks(column: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[tu
         row = end
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash of each lower-cased word of a block, and the row each word stands in."""
+def word_hashes(data: np.ndarray, offsets: np.ndarray, values: np.ndarray = _VALUES) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of each word of a block, lower-cased unless ``values`` say otherwise, and the row it stands in."""
     if not len(data):
         return np.empty(0, np.uint64), np.empty(0, np.int64)
     inside = WORD_BYTES[data]
@@ -75,8 +77,8 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     if not len(starts):
         return np.empty(0, np.uint64), np.empty(0, np.int64)
     place = np.arange(len(data)) - np.repeat(np.r_[0, starts], np.diff(np.r_[0, starts, len(data)]))
-    values = _VALUES[data] * _powers_to(int(place.max()) + 1)[place]
-    return mix(np.add.reduceat(values, starts)), np.searchsorted(offsets, starts, "right") - 1
+    summands = values[data] * _powers_to(int(place.max()) + 1)[place]
+    return mix(np.add.reduceat(summands, starts)), np.searchsorted(offsets, starts, "right") - 1
 
 
 def shingles(words: np.ndarray, rows: np.ndarray, n_rows: int, size: int) -> tuple[np.ndarray, np.ndarray]:
