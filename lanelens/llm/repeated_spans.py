@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lanelens.llm.store import saved
+from lanelens.llm.store import saved, saved_meanwhile
 from lanelens.llm.text import AS_WRITTEN, mix, stream, text_blocks, word_hashes
 
 # Multipliers of the two sequence hashes, and their inverses modulo 2**64.
@@ -118,7 +118,7 @@ def _stretch_rows(batches: Iterator[pa.RecordBatch], how: RepeatedSpans) -> Iter
 
 
 def _window_rows(batches: Iterator[pa.RecordBatch], how: RepeatedSpans) -> Iterator[pa.RecordBatch]:
-    """Every single window of the stretches in ``open``: its row, first word and two hashes."""
+    """Every single window of the stretches in ``open``: its row, first word, whether it is known to repeat, and two hashes."""
     for batch in batches:
         for at, data, offsets in text_blocks(batch.column("text")):
             words, rows = word_hashes(data, offsets, AS_WRITTEN)
@@ -127,46 +127,64 @@ def _window_rows(batches: Iterator[pa.RecordBatch], how: RepeatedSpans) -> Itera
             spans = own.flatten()
             of = np.repeat(np.arange(len(own)), own.value_lengths().to_numpy())
             first, count = (spans.field(k).to_numpy().astype(np.int64) for k in (0, 1))
+            settled = np.repeat(spans.field(2).to_numpy(zero_copy_only=False), count)
             of = np.repeat(of, count)
             start = np.repeat(first, count) + np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
             whole, there = _Sequences(words), start + begin[of]
             place = pa.array(of + at)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(place), batch.column("text_hash").take(place), pa.array(start.astype(np.int32)),
+                [batch.column("doc_id").take(place), batch.column("text_hash").take(place), pa.array(start.astype(np.int32)), pa.array(settled),
                  *(pa.array(whole.between(there, there + how.words, k).view(np.int64)) for k in (0, 1))],
-                ["doc_id", "text_hash", "first", "a", "b"])
+                ["doc_id", "text_hash", "first", "settled", "a", "b"])
 
 
 def _same_row(left: DataFrame, right: DataFrame) -> Column:
     return left["doc_id"].eqNullSafe(right["doc_id"]) & left["text_hash"].eqNullSafe(right["text_hash"])
 
 
-def _per_row(spans: DataFrame, name: str) -> DataFrame:
+def _per_row(spans: DataFrame, span: Column, name: str) -> DataFrame:
     """The spans of each row of the documents as one array; a text has at most one for each of its words."""
-    return spans.groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("first", "windows")).alias(name))
+    return spans.groupBy("doc_id", "text_hash").agg(F.collect_list(span).alias(name))
 
 
 def _hashed(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
 
 
+def _several_times(rows: DataFrame, *columns: str) -> DataFrame:
+    """The values of ``columns`` that stand in more than one row."""
+    return rows.groupBy(*columns).agg(F.count(F.lit(1)).alias("times")).where("times > 1").select(*columns)
+
+
+def _seeded(docs: DataFrame, how: RepeatedSpans) -> DataFrame:
+    """The stretches whose anchor stands anywhere else too."""
+    columns = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, text_hash long, first int, windows int, anchor long, a long, b long"
+    with saved_meanwhile(docs.mapInArrow(lambda b: _stretch_rows(b, how), columns), "stretches") as found, \
+            saved_meanwhile(_several_times(found, "anchor"), "seeds") as seeds:
+        return saved(found.join(seeds, "anchor"), "seeded-stretches")
+
+
 def repeated_windows(docs: DataFrame, how: RepeatedSpans = RepeatedSpans()) -> DataFrame:
-    """``doc_id, text_hash, first, windows``: runs of windows that stand elsewhere too, by the word they begin with."""
+    """``doc_id, text_hash, spans``: the runs of windows of a row that stand elsewhere too, by the word they begin with."""
     docs = _hashed(docs)
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    row = f"doc_id {kind}, text_hash long, first int"
-    found = saved(docs.mapInArrow(lambda b: _stretch_rows(b, how), f"{row}, windows int, anchor long, a long, b long"), "stretches")
-    alike = saved(found.groupBy("anchor", "a", "b").agg((F.count(F.lit(1)) > 1).alias("repeated")), "equal-stretches")
-    several = alike.groupBy("anchor").count().where("count > 1").select("anchor", F.lit(True).alias("several"))
-    seeds = alike.join(several, "anchor", "left").where("repeated or several")
-    seeded = saved(found.join(seeds, ["anchor", "a", "b"]).select("doc_id", "text_hash", "first", "windows", "repeated", "several"), "seeded")
-
-    unclear = _per_row(seeded.where("several"), "open")
+    seeded = _seeded(docs, how)
+    place = F.xxhash64("doc_id", "text_hash", "first")
+    # One occurrence of each different stretch is enough to compare its windows with those of others.
+    alike = seeded.groupBy("anchor", "a", "b").agg((F.count(F.lit(1)) > 1).alias("repeated"), F.min(place).alias("example"))
+    with saved_meanwhile(alike, "equal-stretches") as alike:
+        several = _several_times(alike, "anchor").withColumn("several", F.lit(True))
+        with saved_meanwhile(alike.join(several, "anchor", "left").where("repeated or several"), "judged-stretches") as judged:
+            compared = F.col("several").isNotNull() & (~F.col("repeated") | (place == F.col("example")))
+            seeded = saved(seeded.join(judged, ["anchor", "a", "b"])
+                           .select("doc_id", "text_hash", "first", "windows", "repeated", compared.alias("compared")), "judged-places")
+    unclear = _per_row(seeded.where("compared"), F.struct("first", "windows", "repeated"), "open")
     texts = docs.join(unclear, _same_row(docs, unclear)).select(docs["doc_id"], docs["text_hash"], "text", "open")
-    windows = saved(texts.mapInArrow(lambda b: _window_rows(b, how), f"{row}, a long, b long"), "windows")
-    again = saved(windows.groupBy("a", "b").count().where("count > 1").select("a", "b"), "repeated-windows")
-    return (seeded.where("repeated").select("doc_id", "text_hash", "first", "windows")
-            .unionByName(windows.join(again, ["a", "b"]).select("doc_id", "text_hash", "first", F.lit(1).alias("windows"))))
+    columns = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, text_hash long, first int, settled boolean, a long, b long"
+    with saved_meanwhile(texts.mapInArrow(lambda b: _window_rows(b, how), columns), "windows") as windows, \
+            saved_meanwhile(_several_times(windows, "a", "b"), "repeated-windows") as again:
+        single = windows.where("not settled").join(again, ["a", "b"]).select("doc_id", "text_hash", "first", F.lit(1).alias("windows"))
+        whole = seeded.where("repeated").select("doc_id", "text_hash", "first", "windows")
+        return saved(_per_row(whole.unionByName(single), F.struct("first", "windows"), "spans"), "repeated-spans")
 
 
 def _kept(batches: Iterator[pa.RecordBatch], how: RepeatedSpans) -> Iterator[pa.RecordBatch]:
@@ -201,7 +219,7 @@ def remove_repeated_spans(docs: DataFrame, how: RepeatedSpans = RepeatedSpans())
     texts have no words, and texts with fewer than ``how.words`` words stay.
     Other columns are ignored; an empty table gives an empty result.
     """
-    spans = _per_row(repeated_windows(docs, how), "spans")
+    spans = repeated_windows(docs, how)
     docs = _hashed(docs)
     kind = docs.schema["doc_id"].dataType.simpleString()
     return (docs.join(spans, _same_row(docs, spans), "left").select(docs["doc_id"], "text", "spans")

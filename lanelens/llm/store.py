@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 
 from lanelens.session import new_work_path
+from lanelens.sources.files import remove_folder
 
 
 def saved(df: DataFrame, name: str) -> DataFrame:
@@ -12,3 +16,14 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     path = new_work_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def saved_meanwhile(df: DataFrame, name: str) -> Iterator[DataFrame]:
+    """``df`` written and read back like :func:`saved`, for steps that end with tables of their own; then it is deleted."""
+    path = new_work_path(df.sparkSession, name)
+    try:
+        df.write.parquet(path)
+        yield df.sparkSession.read.schema(df.schema).parquet(path)
+    finally:
+        remove_folder(df.sparkSession, path)
