@@ -171,12 +171,12 @@ def repeated_windows(docs: DataFrame, how: RepeatedSpans = RepeatedSpans()) -> D
     place = F.xxhash64("doc_id", "text_hash", "first")
     # One occurrence of each different stretch is enough to compare its windows with those of others.
     alike = seeded.groupBy("anchor", "a", "b").agg((F.count(F.lit(1)) > 1).alias("repeated"), F.min(place).alias("example"))
-    with saved_meanwhile(alike, "equal-stretches") as alike:
-        several = _several_times(alike, "anchor").withColumn("several", F.lit(True))
-        with saved_meanwhile(alike.join(several, "anchor", "left").where("repeated or several"), "judged-stretches") as judged:
-            compared = F.col("several").isNotNull() & (~F.col("repeated") | (place == F.col("example")))
-            seeded = saved(seeded.join(judged, ["anchor", "a", "b"])
-                           .select("doc_id", "text_hash", "first", "windows", "repeated", compared.alias("compared")), "judged-places")
+    with saved_meanwhile(alike, "equal-stretches") as alike, \
+            saved_meanwhile(_several_times(alike, "anchor").withColumn("several", F.lit(True)), "anchors") as several, \
+            saved_meanwhile(alike.join(several, "anchor", "left").where("repeated or several"), "judged-stretches") as judged:
+        compared = F.col("several").isNotNull() & (~F.col("repeated") | (place == F.col("example")))
+        seeded = saved(seeded.join(judged, ["anchor", "a", "b"])
+                       .select("doc_id", "text_hash", "first", "windows", "repeated", compared.alias("compared")), "judged-places")
     unclear = _per_row(seeded.where("compared"), F.struct("first", "windows", "repeated"), "open")
     texts = docs.join(unclear, _same_row(docs, unclear)).select(docs["doc_id"], docs["text_hash"], "text", "open")
     columns = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, text_hash long, first int, settled boolean, a long, b long"
