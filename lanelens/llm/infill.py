@@ -44,13 +44,14 @@ class Infilling:
     """``plain_percent`` of the texts stay as they are; of the others, ``spm_percent`` have the suffix first.
 
     ``seed`` draws other places and forms.  Pieces are cut at the first unit
-    after ``piece_bytes``.
+    after ``piece_bytes``.  Tasks sort about ``task_bytes`` of text each.
     """
 
     seed: int = 1
     plain_percent: int = 10
     spm_percent: int = 20
     piece_bytes: int = 1 << 16
+    task_bytes: int = 64 << 20
 
 
 def unit_starts(data: np.ndarray) -> np.ndarray:
@@ -152,7 +153,8 @@ def rearrange(docs: DataFrame, how: Infilling = Infilling(), with_text: bool = T
         schema.add(name, kind)
     if with_text:
         schema.add("text", StringType())
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    text_bytes = docs.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), text_bytes // how.task_bytes)
     in_output_order = (docs.select("doc_id", F.col("text").cast("binary")).rdd
                        .mapPartitionsWithIndex(lambda task, rows: _pieces(rows, task, how))
                        .repartitionAndSortWithinPartitions(tasks, _spread))
