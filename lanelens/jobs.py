@@ -44,6 +44,7 @@ from lanelens.session import new_work_path
 from lanelens.sources import event_store
 from lanelens.sources import notes as notes_store
 from lanelens.sources.csv_export import read_csv_text, write_csv
+from lanelens.sources.csv_load import load_precision_csv
 from lanelens.sources.events import EventPaths, EventTables, read_table
 from lanelens.sources.summary import read_summary, save_summary
 from lanelens.streaming.conversion_stream import lane_conversion_stream_result, start_lane_conversion_stream
@@ -430,6 +431,11 @@ def precision_csv_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_csv_text(spark, path, schemas.PRECISION_METRICS.names)
 
 
+def precision_csv_rows(spark: SparkSession, path: str) -> DataFrame:
+    """The precision summary in the CSV files at ``path``, with unreadable values repaired, in day order."""
+    return rollups.by_day(load_precision_csv(spark, path))
+
+
 def conversion_partition_upsert_job(spark: SparkSession, data_dir: str, first_as_of: dt.date = dt.date(2026, 1, 1),
                                     as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Two daily runs into one conversion summary (``first_as_of`` then ``as_of``); the table afterwards."""
