@@ -13,6 +13,8 @@ import logging
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -73,3 +75,20 @@ def work_root(spark: SparkSession) -> str:
 def new_work_path(spark: SparkSession, name: str) -> str:
     """A new, unused folder path below the working folder for one run of job ``name``."""
     return f"{work_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def settings_for(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Session settings that hold for what is planned and run inside the block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
+# Tasks that write many small folders spend their time on creating files: small data is split over all cores too.
+SMALL_FOLDERS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lanelens.session import SMALL_FOLDERS, settings_for
 from lanelens.sources.summary import try_read_summary
 
 
@@ -27,7 +28,8 @@ def add_events(spark: SparkSession, raw: DataFrame, store: str, schema: StructTy
         known = stored.where(F.col("base_date").isin(*days)).select("base_date", "event_id")
         new = new.join(known, ["base_date", "event_id"], "left_anti").select(*schema.names)
     # A day goes to as many tasks as its size asks for.
-    new.hint("rebalance", "base_date").write.mode("append").partitionBy("base_date").parquet(store)
+    with settings_for(spark, SMALL_FOLDERS):
+        new.hint("rebalance", "base_date").write.mode("append").partitionBy("base_date").parquet(store)
 
 
 def completeness(raw: DataFrame, stored: DataFrame) -> DataFrame:
