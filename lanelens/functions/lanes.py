@@ -53,13 +53,15 @@ PERSONALISED_LANES: tuple[str, ...] = (
 VALID_LANE_PATTERN = r"^[a-zA-Z_]+\z"
 
 
-def _lane_rules(t: Column, n: Column, s: Column | None, t_low: Column, n_low: Column, s_low: Column | None) -> Column:
-    """The ordered rules over raw type/name/screen and their lower-case forms."""
+def lane_rules(t, n, t_low, n_low, s_low) -> list[tuple]:
+    """The ordered rules, as (condition, lane), over raw type and name and the lower-case forms of type, name and screen.
+
+    Conditions are built with ``like``, ``isin``, ``==``, ``&`` and ``|`` of what is given: columns, or anything else that has them.
+    """
     search = t.like("%search%") | n_low.like("search%")
-    if s is not None:
+    if s_low is not None:
         search = search | ((t_low == "catalogue") & (s_low == "search"))
-
-    rules: list[tuple[Column, str]] = [
+    return [
         (n_low.like("weil du%gesehen hast"), "becauseyouwatchedlane"),
         (n_low.like("entdecke%"), "becauseyouwatchedlanediscovery"),
         (t_low.like("%big_teaser%") | t_low.like("%bigteaserlane%"), "bigteaserlane"),
@@ -88,9 +90,13 @@ def _lane_rules(t: Column, n: Column, s: Column | None, t_low: Column, n_low: Co
         (t == "watch assistant lane", "watchassistantlane"),
         (n.isin(*GENRE_TITLES) & (t == "catalogue"), "genrelane"),
     ]
-    out = None
-    for condition, lane in rules:
-        out = F.when(condition, F.lit(lane)) if out is None else out.when(condition, F.lit(lane))
+
+
+def _first_match(t: Column, *others: Column | None) -> Column:
+    """The lane of the first rule that holds, else the raw type."""
+    out = F
+    for condition, lane in lane_rules(t, *others):
+        out = out.when(condition, F.lit(lane))
     return out.otherwise(t)
 
 
@@ -106,7 +112,7 @@ def standardize_lane_type(raw_type, raw_name, screen=None) -> Column:
     """
     t, n = as_column(raw_type), as_column(raw_name)
     s = as_column(screen) if screen is not None else None
-    return _lane_rules(t, n, s, F.lower(t), F.lower(n), F.lower(s) if s is not None else None)
+    return _first_match(t, n, F.lower(t), F.lower(n), F.lower(s) if s is not None else None)
 
 
 def with_lane(df: DataFrame, raw_type: str, raw_name: str, screen: str | None = None,
@@ -121,9 +127,8 @@ def with_lane(df: DataFrame, raw_type: str, raw_name: str, screen: str | None =
     lowered = {"_lane_t_low": F.lower(F.col(raw_type)), "_lane_n_low": F.lower(F.col(raw_name))}
     if screen is not None:
         lowered["_lane_s_low"] = F.lower(F.col(screen))
-    lane = _lane_rules(F.col(raw_type), F.col(raw_name), F.col(screen) if screen is not None else None,
-                       F.col("_lane_t_low"), F.col("_lane_n_low"),
-                       F.col("_lane_s_low") if screen is not None else None)
+    lane = _first_match(F.col(raw_type), F.col(raw_name), F.col("_lane_t_low"), F.col("_lane_n_low"),
+                        F.col("_lane_s_low") if screen is not None else None)
     return df.withColumns(lowered).withColumn(out, lane).drop(*lowered)
 
 

@@ -24,6 +24,7 @@ from lanelens import schemas
 from lanelens.operators import filters
 from lanelens.operators.filters import ConversionSelection, PrecisionSelection
 from lanelens.plans import maintenance, rollups
+from lanelens.plans.audiences import daily_audiences, monthly_overlap
 from lanelens.plans.conversion import (
     ConversionOptions,
     impression_click_attribution,
@@ -32,6 +33,7 @@ from lanelens.plans.conversion import (
     lane_mapping_audit,
     row_counts,
 )
+from lanelens.plans.medians import daily_values, preset_medians
 from lanelens.plans.precision import (
     PrecisionOptions,
     precision_by_lane,
@@ -39,14 +41,15 @@ from lanelens.plans.precision import (
     user_recommendation_share,
 )
 from lanelens.plans.reach import click_latency, daily_lane_sketches, lane_reach
-from lanelens.plans.titles import tile_position_clicks, title_watch_rate
+from lanelens.plans.selections import SELECTION_SUMS, daily_selection_run, selection_totals
+from lanelens.plans.titles import daily_title_counts, tile_position_clicks, title_watch_rate, top_titles
 from lanelens.session import new_work_path
-from lanelens.sources import event_store
+from lanelens.sources import event_store, user_store
 from lanelens.sources import notes as notes_store
 from lanelens.sources.csv_export import read_csv_text, write_csv
 from lanelens.sources.csv_load import load_precision_csv
 from lanelens.sources.events import EventPaths, EventTables, read_table
-from lanelens.sources.summary import read_summary, save_summary
+from lanelens.sources.summary import read_summary, save_summary, shuffle_partitions
 from lanelens.streaming.conversion_stream import lane_conversion_stream_result, start_lane_conversion_stream
 from lanelens.streaming.precision_stream import (
     recommendation_precision_stream_result,
@@ -56,6 +59,7 @@ from lanelens.streaming.precision_stream import (
 log = logging.getLogger(__name__)
 
 DEFAULT_AS_OF = dt.date(2026, 2, 8)
+MORNINGS = (dt.date(2026, 1, 5), dt.date(2026, 1, 6), dt.date(2026, 1, 20), DEFAULT_AS_OF)
 DEFAULT_NOTES_NOW = dt.datetime(2026, 2, 8, 12, 0, 0)
 
 
@@ -98,6 +102,11 @@ def _save_and_reload(spark: SparkSession, df: DataFrame, name: str, schema) -> D
     return read_summary(spark, path, schema)
 
 
+def _saved_by_day(df: DataFrame, name: str) -> DataFrame:
+    """Daily data saved by ``base_date``, so that any range of days can be read from it alone."""
+    return _save_and_reload(df.sparkSession, df, name, df.schema)
+
+
 # ---- the two summary jobs and their variants ------------------------------------------------------
 
 def lane_conversion_exact_job(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
@@ -198,6 +207,26 @@ def tile_position_clicks_job(spark: SparkSession, data_dir: str, as_of: dt.date
     return tile_position_clicks(t.lane_views, t.asset_selects, t.playback_requests, ConversionOptions(as_of=as_of))
 
 
+def lane_audience_overlap_job(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Save each day's lane audiences; per month and pair of lanes, users who saw one and clicked in the other."""
+    t = _tables(spark, data_dir)
+    audiences = daily_audiences(t.lane_views, t.asset_selects, t.playback_requests, ConversionOptions(as_of=as_of))
+    return monthly_overlap(_saved_by_day(audiences, "lane_audiences"))
+
+
+def preset_medians_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save how often each watch share and conversion rate occurs a day; the medians of each date preset and tenant."""
+    shares = daily_values(user_recommendation_share_job(spark, data_dir), "watch_share", "pct_watched")
+    rates = daily_values(conversion_rows(spark, data_dir), "conversion_rate", "conversion_rate_pct")
+    return preset_medians(_saved_by_day(shares.union(rates), "daily_values"))
+
+
+def top_titles_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save how often each title is shown and watched a day; the 50 top titles of each month and tenant."""
+    t = _tables(spark, data_dir)
+    return top_titles(_saved_by_day(daily_title_counts(t.lane_views, t.video_views), "title_counts"))
+
+
 # ---- conversion roll-ups ---------------------------------------------------------------------------
 
 def conversion_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -446,8 +475,7 @@ def conversion_partition_upsert_job(spark: SparkSession, data_dir: str, first_as
     return read_summary(spark, path, schemas.LANE_CONVERSION)
 
 
-def conversion_daily_run_job(spark: SparkSession, data_dir: str, mornings: tuple[dt.date, ...] = (
-        dt.date(2026, 1, 5), dt.date(2026, 1, 6), dt.date(2026, 1, 20), DEFAULT_AS_OF)) -> DataFrame:
+def conversion_daily_run_job(spark: SparkSession, data_dir: str, mornings: tuple[dt.date, ...] = MORNINGS) -> DataFrame:
     """Morning runs that compute only the days new arrivals can change; the conversion summary after the last one."""
     path = new_work_path(spark, "conversion_daily")
     tables = _tables(spark, data_dir)
@@ -457,6 +485,15 @@ def conversion_daily_run_job(spark: SparkSession, data_dir: str, mornings: tuple
     return read_summary(spark, path, schemas.LANE_CONVERSION)
 
 
+def rollups_daily_run_job(spark: SparkSession, data_dir: str, mornings: tuple[dt.date, ...] = MORNINGS) -> DataFrame:
+    """Morning runs that also bring the totals of every filter selection up to date; the totals after the last one."""
+    root, tables = new_work_path(spark, "selections"), _tables(spark, data_dir)
+    for morning in mornings:
+        months = daily_selection_run(spark, tables, f"{root}/summary", f"{root}/sums", f"{root}/rollups", morning)
+        log.info("selections %s: %s months computed", morning, "all" if months is None else len(months))
+    return selection_totals(read_summary(spark, f"{root}/sums", SELECTION_SUMS))
+
+
 def event_store_build_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each event table by day with every event once; per source and day, how complete it is."""
     root = new_work_path(spark, "event_store")
@@ -469,6 +506,15 @@ def event_store_build_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, reports)
 
 
+def user_store_build_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store all events by user and day, each once; returns each user's activity."""
+    root, buckets = new_work_path(spark, "user_store"), shuffle_partitions(spark)
+    for name in user_store.STORED:
+        raw = read_table(spark, getattr(EventPaths.in_folder(data_dir), name), name)
+        user_store.add_events(spark, raw, f"{root}/{name}", schemas.EVENT_SCHEMAS[name], buckets)
+    return user_store.user_activity(**user_store.open_stores(spark, root, buckets))
+
+
 def precision_partition_upsert_job(spark: SparkSession, data_dir: str, first_as_of: dt.date = dt.date(2026, 1, 1),
                                    as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Two daily runs into one precision summary (``first_as_of`` then ``as_of``); the table afterwards."""
@@ -495,7 +541,7 @@ def dashboard_refresh_job(spark: SparkSession, data_dir: str, as_of: dt.date = D
     root = new_work_path(spark, "dashboard")
     board = maintenance.refresh_dashboard(spark, _tables(spark, data_dir), f"{root}/lane_conversion",
                                           f"{root}/precision_metrics", as_of)
-    maintenance.save_rollups(board, f"{root}/rollups")
+    maintenance.save_rollups(board.rollups, f"{root}/rollups")
     return maintenance.headline(board)
 
 
@@ -506,7 +552,7 @@ def dashboard_rollups_job(spark: SparkSession, data_dir: str, as_of: dt.date = D
     root = new_work_path(spark, "dashboard")
     board = maintenance.refresh_dashboard(spark, _tables(spark, data_dir), f"{root}/lane_conversion",
                                           f"{root}/precision_metrics", as_of, conversion_selection, precision_selection)
-    return maintenance.save_rollups(board, f"{root}/rollups")
+    return maintenance.save_rollups(board.rollups, f"{root}/rollups")
 
 
 # ---- streams ---------------------------------------------------------------------------------------

@@ -223,13 +223,9 @@ class Dashboard:
     rollups: dict[str, DataFrame]
 
 
-def dashboard_rollups(conversion: DataFrame, precision: DataFrame,
-                      conversion_selection: ConversionSelection = ConversionSelection(),
-                      precision_selection: PrecisionSelection = PrecisionSelection()) -> Dashboard:
-    """Apply the selections and build every roll-up of the two tabs."""
-    conv = apply_conversion_selection(conversion, conversion_selection)
-    prec = apply_precision_selection(precision, precision_selection)
-    views = {
+def conversion_rollups(conv: DataFrame) -> dict[str, DataFrame]:
+    """Every roll-up of the conversion tab over the given summary rows."""
+    return {
         "conversion_summary": rollups.conversion_summary(conv),
         "conversion_trend_daily": rollups.conversion_trend(conv, "day"),
         "conversion_trend_weekly": rollups.conversion_trend(conv, "week"),
@@ -242,6 +238,16 @@ def dashboard_rollups(conversion: DataFrame, precision: DataFrame,
         "top_lane_trend_monthly": rollups.top_lane_trend(conv, "month"),
         "platform_distribution": rollups.platform_distribution(conv),
         "conversion_profile": rollups.conversion_profile(conv),
+    }
+
+
+def dashboard_rollups(conversion: DataFrame, precision: DataFrame,
+                      conversion_selection: ConversionSelection = ConversionSelection(),
+                      precision_selection: PrecisionSelection = PrecisionSelection()) -> Dashboard:
+    """Apply the selections and build every roll-up of the two tabs."""
+    conv = apply_conversion_selection(conversion, conversion_selection)
+    prec = apply_precision_selection(precision, precision_selection)
+    views = conversion_rollups(conv) | {
         "precision_summary": rollups.precision_summary(prec),
         "precision_monthly": rollups.precision_monthly(prec),
         "precision_profile": rollups.precision_profile(prec),
@@ -292,9 +298,9 @@ def _long_form(name: str, rollup: DataFrame, keys: tuple[str, ...]) -> DataFrame
     return rollup.select(F.lit(name).alias("rollup"), item.alias("item"), F.inline(cells))
 
 
-def save_rollups(dashboard: Dashboard, path: str) -> DataFrame:
-    """Compute the dashboard's roll-ups, save them as one table in long form and return it."""
-    rows = reduce(DataFrame.unionByName, (_long_form(n, dashboard.rollups[n], keys) for n, keys in ROLLUP_KEYS.items()))
+def save_rollups(views: dict[str, DataFrame], path: str) -> DataFrame:
+    """Compute the given roll-ups, save them as one table in long form and return it."""
+    rows = reduce(DataFrame.unionByName, (_long_form(n, views[n], keys) for n, keys in ROLLUP_KEYS.items() if n in views))
     rows.coalesce(8).write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

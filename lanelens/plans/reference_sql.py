@@ -15,7 +15,7 @@ import re
 from functools import cache
 from pathlib import Path
 
-from lanelens.functions.lanes import GENRE_TITLES
+from lanelens.functions.lanes import lane_rules
 
 PACKAGE = Path(__file__).parent.parent
 _LANE = re.compile(r"\{\{lane\(([^,]+),([^,]+),([^)]+)\)\}\}")
@@ -26,10 +26,33 @@ def _quote(text: str) -> str:
     return "'" + text.replace("'", "''") + "'"
 
 
+class _Text:
+    """A SQL expression as text, with the operators that the lane rules use."""
+
+    def __init__(self, sql: str) -> None:
+        self.sql = sql
+
+    def like(self, pattern: str) -> _Text:
+        return _Text(f"{self.sql} LIKE {_quote(pattern)}")
+
+    def isin(self, *values: str) -> _Text:
+        return _Text(f"{self.sql} IN ({', '.join(map(_quote, values))})")
+
+    def __eq__(self, value: str) -> _Text:
+        return self.isin(value)
+
+    def __and__(self, other: _Text) -> _Text:
+        return _Text(f"({self.sql} AND {other.sql})")
+
+    def __or__(self, other: _Text) -> _Text:
+        return _Text(f"({self.sql} OR {other.sql})")
+
+
 def lane_case(t: str, n: str, s: str) -> str:
     """The lane rules as a SQL CASE expression over raw type/name/screen expressions."""
-    genres = ", ".join(_quote(g) for g in GENRE_TITLES)
-    return _path("lane_rules").read_text().strip().format(t=t.strip(), n=n.strip(), s=s.strip(), genres=genres)
+    t, n, s = (x.strip() for x in (t, n, s))
+    rules = lane_rules(_Text(t), _Text(n), *(_Text(f"lower({x})") for x in (t, n, s)))
+    return f"CASE {' '.join(f'WHEN {condition.sql} THEN {_quote(lane)}' for condition, lane in rules)} ELSE {t} END"
 
 
 def _path(name: str) -> Path:
@@ -41,7 +64,7 @@ def _path(name: str) -> Path:
 
 def names() -> list[str]:
     """Names of all reference queries available."""
-    return sorted(p.stem for p in PACKAGE.rglob("*.sql") if p.stem != "lane_rules")
+    return sorted(p.stem for p in PACKAGE.rglob("*.sql"))
 
 
 @cache

@@ -1,15 +1,16 @@
-"""Which shown titles are acted on: watch rate per recommended title, and clicks per tile position of a lane.
+"""Which shown titles are acted on: watch rate per recommended title, and clicks per tile position of a lane; and top titles.
 
-Both follow a title from where it was shown to what the same user did with it
+The first two follow a title from where it was shown to what the same user did with it
 in the following days, as exact equi-joins on (user, tenant, title, day); see
 ``operators/attribution.py``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lanelens.functions.calendar import month_start
 from lanelens.functions.lanes import is_valid_lane, with_lane
 from lanelens.functions.numbers import rate_pct
 from lanelens.operators.attribution import attribute, follow_up_credits, not_null
@@ -77,3 +78,31 @@ def tile_position_clicks(lane_views: DataFrame, asset_selects: DataFrame, playba
     # Tied to a count, the lane test stays behind the aggregation and the lane rules run once per event.
     return (counts.where(F.when(F.col("showings") > 0, is_valid_lane("lane_type")))
             .withColumn("click_rate_pct", rate_pct("clicked_showings", "showings")))
+
+
+def daily_title_counts(lane_views: DataFrame, video_views: DataFrame, content_type: str = "VOD") -> DataFrame:
+    """``kind, base_date, distribution_tenant, asset_id, times``: how often a title was shown or watched on a day.
+
+    A title counts as often as it stands in an impression's list; a view counts
+    for its show, or for its asset without one.  Redelivered events count once.
+    There are as many rows a day as there are titles, however many users.
+    """
+    once = ["base_date", "event_id"]
+    shown = (lane_views.select(*once, "distribution_tenant", "asset_list").dropDuplicates(once)
+             .select(F.lit("shown").alias("kind"), "base_date", "distribution_tenant", F.explode("asset_list.asset_id").alias("asset_id")))
+    watched = (video_views.where(F.col("content_type") == content_type)
+               .select(*once, "distribution_tenant", F.coalesce("tvshow_asset_id", "asset_id").alias("asset_id")).dropDuplicates(once)
+               .select(F.lit("watched").alias("kind"), "base_date", "distribution_tenant", "asset_id"))
+    return (shown.union(watched).where("asset_id is not null")
+            .groupBy("kind", "base_date", "distribution_tenant", "asset_id").agg(F.count(F.lit(1)).alias("times")))
+
+
+def top_titles(counts: DataFrame, n: int = 50) -> DataFrame:
+    """The ``n`` most shown and most watched titles of each month and tenant, from :func:`daily_title_counts` of any days.
+
+    Columns: kind, month, distribution_tenant, position, asset_id, title_count; equal counts are in order of their ids.
+    """
+    group = ["kind", "month", "distribution_tenant"]
+    monthly = counts.groupBy("kind", month_start("base_date").alias("month"), "distribution_tenant", "asset_id").agg(F.sum("times").alias("title_count"))
+    place = F.row_number().over(Window.partitionBy(*group).orderBy(F.desc("title_count"), "asset_id"))
+    return monthly.withColumn("position", place).where(F.col("position") <= n).select(*group, "position", "asset_id", "title_count")
