@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lanelens.operators.filters import between_dates
+from lanelens.session import settings_for
 
 PARTITION = "base_date"
 RUNS = StructType().add("job", "string").add("as_of", "date").add("completed_at", "timestamp")
@@ -51,20 +52,26 @@ def save_summary(df: DataFrame, path: str, partition: str = PARTITION, create: b
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
 
 
+def _saved_rows(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The table at ``path``.  Its day folders are listed by as many tasks as there are cores, not by one for each folder."""
+    with settings_for(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}):
+        return spark.read.schema(schema).parquet(path)
+
+
 def read_summary(spark: SparkSession, path: str, schema: StructType, start: dt.date | None = None,
                  end: dt.date | None = None, partition: str = PARTITION) -> DataFrame:
     """Read a saved summary with its declared schema, keeping days ``start..end`` (None: open end).
 
     The day test is on the partition column, so only partitions in range are listed and read.
     """
-    df = spark.read.schema(schema).parquet(path)
+    df = _saved_rows(spark, path, schema)
     return between_dates(df, start, end, partition).select(*schema.names)
 
 
 def try_read_summary(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
     """The saved summary at ``path``, or None when nothing has been saved there yet."""
     try:
-        return spark.read.schema(schema).parquet(path).select(*schema.names)
+        return _saved_rows(spark, path, schema).select(*schema.names)
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
             return None
@@ -108,7 +115,7 @@ def replace_days(spark: SparkSession, df: DataFrame, path: str, schema: StructTy
     observed = df.select(*schema.names).observe(written, F.collect_set(partition).alias("days"))
     save_summary(observed, path, partition)
     days_written = set(written.get.get("days") or [])
-    saved = between_dates(spark.read.schema(schema).parquet(path), first_day, last_day, partition)
+    saved = between_dates(_saved_rows(spark, path, schema), first_day, last_day, partition)
     saved_days = [r[0] for r in saved.select(partition).distinct().collect()]
     clear_days(spark, path, schema, sorted(d for d in saved_days if d not in days_written), partition)
 
