@@ -92,7 +92,7 @@ _FIELD = re.compile(rb"(?m)^([A-Za-z-]+):[ \t]*(.*?)\r?$")
 _CANDIDATE = pa.schema([
     ("file", pa.string()), ("block", pa.int64()), ("place", pa.int32()), ("size", pa.int64()),
     ("head", pa.int64()), ("length", pa.int64()), ("page", pa.string()), ("type", pa.string()),
-    ("refers", pa.string()), ("payload_bytes", pa.int64()), ("digest", pa.string())])
+    ("refers", pa.string()), ("payload_bytes", pa.int64()), ("digest", pa.string()), ("chunk", pa.binary())])
 
 
 def _fields(data: bytes) -> dict[bytes, bytes]:
@@ -138,9 +138,14 @@ def _numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, int, int
             yield *now, place, data.as_buffer().to_pybytes()
 
 
+def _name(data: bytes) -> bytes:
+    """What a chunk is known by in another read, whose blocks can begin elsewhere."""
+    return hashlib.blake2b(data, digest_size=16).digest()
+
+
 def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     chunks = _numbered(batches)
-    while rows := [(file, block, place, len(data), *(_parse(data) or (None,) * 7))
+    while rows := [(file, block, place, len(data), *(_parse(data) or (None,) * 7), _name(data))
                    for file, block, place, data in itertools.islice(chunks, 1000)]:
         yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), _CANDIDATE, strict=True)],
                                          schema=_CANDIDATE)
@@ -163,8 +168,8 @@ def reachable(successor: np.ndarray) -> np.ndarray:
         reached, successor = more, doubled
 
 
-_PART = "file string, block long, place int, record long, part int, parts int, " \
-        "page string, type string, refers string, payload_bytes long, digest string"
+_PART = "file string, record long, part int, parts int, " \
+        "page string, type string, refers string, payload_bytes long, digest string, chunk binary"
 
 
 def _chain(chunks: pd.DataFrame) -> pd.DataFrame:
@@ -205,14 +210,16 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     candidates = _chunks(spark, folder).mapInArrow(_candidates, from_arrow_schema(_CANDIDATE))
     parts = saved(candidates.groupBy("file").applyInPandas(_chain, _PART), "warc-records")
     records = parts.where("parts = 1").select(columns)
-    several = parts.where("parts > 1").select("file", "block", "place", "record", "part")
+    several = parts.where("parts > 1").select("file", "record", "part", "chunk")
     if not several.isEmpty():
-        def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for file, block, place, data in _numbered(batches):
-                yield pa.RecordBatch.from_pydict({"file": [file], "block": [block], "place": pa.array([place], pa.int32()), "data": [data]})
-
-        data = _chunks(spark, folder).mapInArrow(numbered, "file string, block long, place int, data binary")
-        records = records.union(data.join(several, ["file", "block", "place"]).groupBy("file", "record").applyInPandas(
+        def named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                data = batch.column("data")
+                yield pa.RecordBatch.from_arrays([pa.array([_name(d.as_buffer()) for d in data], pa.binary()), data], ["chunk", "data"])
+
+        chunks = _chunks(spark, folder).select("data").mapInArrow(named, "chunk binary, data binary")
+        wanted = chunks.join(several.select("chunk").distinct(), "chunk", "left_semi").dropDuplicates(["chunk"])
+        records = records.union(several.join(wanted, "chunk").groupBy("file", "record").applyInPandas(
             _joined, "page string, type string, refers string, payload_bytes long, digest string"))
     return records.where("type in ('response', 'revisit')").select(
         F.col("page").cast("long").alias("page_id"), "payload_bytes", F.col("digest").alias("payload_digest"),

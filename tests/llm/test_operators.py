@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from lanelens.llm import (decontaminate, licenses, line_dedup, mixing, near_dedup, quality, sharding, token_records,
                           toxicity, warc)
+from lanelens.session import settings_for
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, kept string, shard int, epoch int"
 
@@ -137,6 +138,17 @@ def test_archives_hold_magic_and_revisits(spark):
         for i, _, t in pages}
 
 
+def test_archives_can_be_split_anew_while_they_are_read(spark):
+    inner = "WARC/1.0\r\nWARC-Type: response\r\nContent-Length: 4\r\n\r\nabcd\r\n\r\n"
+    pages = [(i, "http://a/", f"{_sentence(i, 200)}{inner * (i % 3)}{i % 5}") for i in range(400)]
+    folder = warc.new_work_path(spark, "archives")
+    warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), folder, warc.Archives())
+    records = warc.read_archives(spark, folder)
+    with settings_for(spark, {"spark.sql.files.maxPartitionBytes": "20000", "spark.sql.files.openCostInBytes": "0"}):
+        got = records.collect()
+    assert {(r.page_id, r.payload_digest) for r in got} == {(i, hashlib.sha256(t.encode()).hexdigest()) for i, _, t in pages} and len(got) == 400
+
+
 def test_later_passages_go_and_first_ones_stay(spark):
     texts = ["a\nb\nc\nd", "x\na\nb\nc\ny", "a\nb", "r\nr\nr\nr\nr"]
     got = {r.doc_id: r.text for r in line_dedup.remove_repeated_passages(_docs(spark, enumerate(texts))).collect()}
