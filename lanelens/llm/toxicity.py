@@ -1,10 +1,11 @@
 """Toxicity scores of texts whose words may be disguised.
 
 Leetspeak, letters set apart and letters repeated are seen as a noisy channel:
-each word with signs becomes a lattice of the letters that may stand behind its
-characters, and a Viterbi search takes the likeliest path under a character
-language model counted over the whole corpus.  A linear model then scores the
-words so read; it is fitted on labelled documents only.
+each disguised word becomes a lattice of the letters that may stand behind its
+characters, with steps that stay on a repeated letter or skip a blank, and a
+Viterbi search takes the likeliest path under a character language model counted
+over the whole corpus.  A linear model then scores the words so read; it is
+fitted on labelled documents only.
 """
 
 from __future__ import annotations
@@ -28,11 +29,13 @@ DISGUISES = {
 _SIGNS = re.escape("".join(DISGUISES))
 _LETTER = re.compile(r"[^\W\d_]")
 _SIGN = re.compile(rf"[{_SIGNS}]")
-_APART = re.compile(rf"(?<!\S)[\w{_SIGNS}](?: [\w{_SIGNS}]){{3,}}(?!\S)")
+_APART = re.compile(rf"(?<!\S)[\w{_SIGNS}](?:\s+[\w{_SIGNS}]){{2,}}(?!\S)")
 _JOINED = re.compile(rf"^[\w{_SIGNS}](?:[.\-_][\w{_SIGNS}]){{3,}}$")
 _AROUND = re.compile(rf"^[^\w{_SIGNS}]+|[^\w{_SIGNS}]+$")
 _EDGES = re.compile(r"^\W+|\W+$")
-_REPEATED = re.compile(r"(.)\1+")
+_REPEATED = re.compile(r"(.)\1")
+#: Log costs of the lattice's steps: a sign for a letter, a letter written twice though meant once, each further time, a blank that parts words.
+SIGN, TWICE, AGAIN, PART = -1.0, -10.0, -0.3, -12.0
 #: Letters of the language model; everything else is a gap.
 ALPHABET = " abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
 _N = len(ALPHABET)
@@ -41,10 +44,9 @@ _SYMBOL = np.array([max(ALPHABET.find(chr(c).lower()), 0) for c in range(257)])
 
 @dataclass(frozen=True)
 class Toxicity:
-    """The classifier is fitted on at most ``sample`` labelled documents and has at most ``features`` word beginnings."""
+    """The classifier is fitted on at most ``sample`` labelled documents; its features are words and their beginnings."""
 
     sample: int = 20_000
-    features: int = 4_000
     shortest: int = 3
     longest: int = 9
 
@@ -72,23 +74,31 @@ def character_model(docs: DataFrame) -> dict[str, float]:
         pair: math.log(0.1 / (n + 5)) for pair, n in before.items()}
 
 
-def decode(word: str, model: dict[str, float]) -> str:
-    """The likeliest letters behind a disguised word, by Viterbi search over the last two letters."""
+def decode(written: str, model: dict[str, float]) -> str:
+    """The likeliest words behind a disguised word, or behind letters set apart, by Viterbi search.
+
+    A state is the last two letters, with a mark while the last one is being repeated.
+    """
     paths: dict[str, tuple[float, tuple | None]] = {"  ": (0.0, None)}  # each path is its last letter and the path before
-    for seen in word + " ":
-        options = [(c, -1.0) for c in DISGUISES.get(seen, "")]
+    for place, seen in enumerate(written + " "):
+        options = [(c, SIGN) for c in DISGUISES.get(seen, "")]
+        skipped = seen == " " and place < len(written)
         if seen.isalpha() or seen == " ":
-            options.append((seen, 0.0))
+            options.append((seen, PART if skipped else 0.0))
         if not options:
             continue  # a sign that stands for nothing
         following: dict[str, tuple[float, tuple | None]] = {}
-        for last, (score, path) in paths.items():
+        for state, (score, path) in paths.items():
+            last = state[:2]
+            steps = [(last, score, path)] if skipped else []
             for c, cost in options:
                 step = model.get(last + c)
-                total = score + cost + (model.get(last, -9.0) if step is None else step)
-                state = last[1] + c
-                if state not in following or total > following[state][0]:
-                    following[state] = (total, (c, path))
+                steps.append((last[1] + c, score + cost + (model.get(last, -9.0) if step is None else step), (c, path)))
+                if c == last[1] != " " and written[place - 1] != " ":
+                    steps.append((last + "=", score + cost + (AGAIN if len(state) > 2 else TWICE), path))
+            for new, total, letters in steps:
+                if new not in following or total > following[new][0]:
+                    following[new] = (total, letters)
         paths = following
     path, letters = max(paths.values(), key=lambda x: x[0])[1], []
     while path:
@@ -98,25 +108,29 @@ def decode(word: str, model: dict[str, float]) -> str:
 
 
 def _written_words(text: str) -> set[str]:
-    """The distinct words of a text in lower case, and those whose letters stand apart."""
+    """The distinct words of a text in lower case, and each run of letters that stand apart, with one blank between them."""
     text = text.lower()
-    return {*text.split(), *(run[0].replace(" ", "") for run in _APART.finditer(text))}
+    return {*text.split(), *(" ".join(run[0].split()) for run in _APART.finditer(text))}
 
 
 def readings(word: str, model: dict[str, float]) -> set[str]:
-    """What a word in lower case may say.
+    """What a word in lower case, or a run of letters set apart, may say.
 
-    Signs at its edges may be letters or punctuation, and repeated letters may
-    be meant or not.  The letters alone can't tell ('!diot', 'a$$'), so each
-    of these readings is given, with the likeliest letters for the signs.
+    Signs at its edges may be letters or punctuation.  The letters alone can't
+    tell ('!diot', 'idiot!'), so both are read.  A word without signs also
+    counts as it is written.
     """
     bare = word if word.isalpha() else _AROUND.sub("", word)
-    if bare.isalpha():  # one letter for each place, nothing to search
-        return {bare, _REPEATED.sub(r"\1", bare)}
-    if _JOINED.match(bare):
-        bare = re.sub(r"[.\-_]", "", bare)
-    found = {decode(w, model) if _SIGN.search(w) and _LETTER.search(w) else w for w in {bare, _EDGES.sub("", bare)}}
-    return found | {_REPEATED.sub(r"\1", w) for w in found if _LETTER.search(w)}
+    if bare.isalpha() and not _REPEATED.search(bare):  # one letter for each place, nothing to search
+        return {bare}
+    found = set()
+    for w in {bare, _EDGES.sub("", bare)}:
+        signs = _SIGN.search(w)
+        if _LETTER.search(w) and (signs or " " in w or _REPEATED.search(w) or _JOINED.match(w)):
+            found.update(decode(w, model).split())
+        if " " not in w and not (signs and _LETTER.search(w)):
+            found.add(w)
+    return found
 
 
 class _Remembered(dict):
@@ -201,9 +215,8 @@ def score_documents(docs: DataFrame, labels: DataFrame, how: Toxicity = Toxicity
     toxic, clean = (total["toxic"] or 0) + 1, total["all"] - (total["toxic"] or 0) + 1
     odds = F.log((F.col("toxic") + 0.5) / toxic) - F.log((F.col("clean") + 0.5) / clean)
     chosen = (counts.groupBy("feature").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-              .where(F.col("toxic") >= 3).where(odds > 1)
-              .orderBy((odds * F.col("toxic")).desc(), "feature").limit(how.features).collect())
-    places = {r["feature"]: i for i, r in enumerate(chosen)}
+              .where(F.col("toxic") >= 3).where(odds > 1).select("feature").collect())  # bounded by the sample
+    places = {name: i for i, name in enumerate(sorted(r["feature"] for r in chosen))}
 
     def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, lists in _feature_lists(batches, model, how, places):
