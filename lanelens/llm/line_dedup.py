@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from lanelens.llm.store import saved
 
+#: What tells documents apart: ids may repeat in a merged corpus.
+DOCUMENT = ["doc_id", "text_hash"]
 #: Pieces of a window.
 WINDOW = 3
 #: The blank after a sentence.  Stops close to the one before ('J. R. R.') end none, or a name would be three pieces.
@@ -27,7 +29,7 @@ def _pieces() -> Column:
 
 
 def _windows(docs: DataFrame) -> DataFrame:
-    """``doc_id``, the first and last piece of each window, and its 128-bit hash."""
+    """The document, the first and last piece of each window, and its 128-bit hash."""
     pieces = F.filter(F.transform(_pieces(), lambda x, i: F.struct(
         i.alias("i"), F.xxhash64(F.trim(x["text"])).alias("a"), F.xxhash64(F.lit(1), F.trim(x["text"])).alias("b"),
         x["text"].rlike(r"[^\x20\x09-\x0D]").alias("worded"))), lambda x: x["worded"])
@@ -38,25 +40,26 @@ def _windows(docs: DataFrame) -> DataFrame:
                         F.xxhash64(*[r["a"] for r in rest]).alias("a"), F.xxhash64(*[r["b"] for r in rest]).alias("b"))
 
     whole = F.slice("pieces", F.lit(1), F.greatest(F.size("pieces") - (WINDOW - 1), F.lit(0)))
-    return (docs.where("text is not null").select("doc_id", pieces.alias("pieces"))
-            .select("doc_id", F.inline(F.transform(whole, window))))
+    return (docs.where("text is not null").select(*DOCUMENT, pieces.alias("pieces"))
+            .select(*DOCUMENT, F.inline(F.transform(whole, window))))
 
 
 def covered_pieces(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``covered``: the numbers, from 0, of its pieces that repeat an earlier passage.
+    """``doc_id``, ``text_hash`` and ``covered``: the numbers, from 0, of its pieces that repeat an earlier passage.
 
     The earliest place is that of the smallest document id, then of the
-    smallest piece number.  A later window that overlaps the first one in the
+    smallest text hash and piece number.  A later window that overlaps the first one in the
     same document covers only the pieces beyond it.
     """
     windows = saved(_windows(docs), "line-windows")
-    place = F.struct("doc_id", "first", "last")
+    place = F.struct(*DOCUMENT, "first", "last")
     repeated = (windows.groupBy("a", "b").agg(F.min(place).alias("kept"), F.count(F.lit(1)).alias("n"))
                 .where("n > 1").select("a", "b", "kept"))
     later = windows.join(repeated, ["a", "b"]).where(place != F.col("kept"))
-    start = F.when(F.col("doc_id") == F.col("kept.doc_id"), F.greatest("first", F.col("kept.last") + 1)).otherwise(F.col("first"))
-    pieces = later.select("doc_id", F.explode(F.sequence(start, F.greatest("last", start))).alias("piece"))
-    return pieces.groupBy("doc_id").agg(F.collect_set("piece").alias("covered"))
+    same = (F.col("doc_id") == F.col("kept.doc_id")) & (F.col("text_hash") == F.col("kept.text_hash"))
+    start = F.when(same, F.greatest("first", F.col("kept.last") + 1)).otherwise(F.col("first"))
+    pieces = later.select(*DOCUMENT, F.explode(F.sequence(start, F.greatest("last", start))).alias("piece"))
+    return pieces.groupBy(*DOCUMENT).agg(F.collect_set("piece").alias("covered"))
 
 
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
@@ -64,11 +67,13 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
 
     ``n_removed`` counts the lines of which nothing is left.  Texts with fewer
     than three pieces with a word have no window and stay as they are, as does
-    a null text (no lines).  Rows with the same id count as the same place, and
-    a null id as one that is never removed from.  Other columns are ignored; an
+    a null text (no lines).  Different texts with the same id are documents of
+    their own, repeated rows are one place and come back alike, and nothing is
+    removed from a text without an id.  Other columns are ignored; an
     empty table gives an empty result.
     """
-    covered = covered_pieces(docs.where("doc_id is not null"))
+    rows = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    covered = covered_pieces(rows.where("doc_id is not null"))
     left = F.transform(F.array_except(F.sequence(F.lit(0), F.size("__pieces") - 1), "covered"), lambda i: F.get("__pieces", i))
 
     def joined(x: Column, i: Column) -> Column:
@@ -77,7 +82,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
 
     n_lines = F.size(F.split("text", "\n"))
     n_left = F.size(F.array_distinct(F.transform("__left", lambda x: x["line"])))
-    return (docs.select("doc_id", "text").join(covered, "doc_id", "left")
+    return (rows.join(covered, DOCUMENT, "left")
             .withColumn("__pieces", F.when(F.col("covered").isNotNull(), _pieces()))
             .withColumn("__left", F.when(F.col("covered").isNotNull(), left))
             .select("doc_id", F.coalesce(n_lines, F.lit(0)).cast("long").alias("n_lines"),
