@@ -25,12 +25,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lanelens.llm.store import saved
 from lanelens.llm.text import mix, shingles, stream, text_blocks, word_hashes
 
+#: Rows of a bucket are spread over so many tasks where they meet what is known of the bucket.
+SALTS = 16
+
 
 @dataclass(frozen=True)
 class NearDuplicates:
@@ -89,16 +92,16 @@ def _sketch_rows(batches: Iterator[pa.RecordBatch], how: NearDuplicates) -> Iter
                 for i, k in enumerate(has):
                     ids[k], bands[k], regs[k] = names[i], keys[i].view(np.int64), sketch[i].tobytes()
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").slice(row, n), pa.array(sizes, pa.int64()), pa.array(ids, pa.binary()),
+                [*(batch.column(c).slice(row, n) for c in ("doc_id", "text_hash")), pa.array(sizes, pa.int64()), pa.array(ids, pa.binary()),
                  pa.array(bands, pa.list_(pa.int64())), pa.array(regs, pa.binary())],
-                ["doc_id", "n_shingles", "class", "bands", "registers"])
+                ["doc_id", "text_hash", "n_shingles", "class", "bands", "registers"])
 
 
 def sketches(docs: DataFrame, how: NearDuplicates) -> DataFrame:
-    """Per document: its set's size, a 128-bit name of the set (null: no words), band keys and registers."""
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+    """Per document: a hash of its text, its set's size, a 128-bit name of the set (null: no words), band keys and registers."""
+    return docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_hash")).mapInArrow(
         lambda batches: _sketch_rows(batches, how),
-        "doc_id long, n_shingles long, class binary, bands array<long>, registers binary")
+        "doc_id long, text_hash long, n_shingles long, class binary, bands array<long>, registers binary")
 
 
 def estimated_overlap(a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.ndarray, base: float) -> np.ndarray:
@@ -196,13 +199,28 @@ def _joined_in_block(block: pa.Table, how: NearDuplicates) -> pa.Table:
 
 
 def _links_in_open_buckets(shared: DataFrame, groups: DataFrame, sets: DataFrame, how: NearDuplicates) -> DataFrame:
-    """Connections between groups that meet in a bucket; a large bucket is dealt into pairs of blocks."""
+    """Connections between groups that meet in a bucket.
+
+    The classes of a bucket's largest group are compared with the others of the
+    bucket, not with each other.  Both are dealt into parts, and each part of
+    the others is compared with every part.
+    """
+    salt = F.pmod(F.xxhash64("class"), F.lit(SALTS)).cast("int")
     named = (shared.join(groups.select(F.col("a").alias("class"), F.col("b").alias("of")), "class", "left")
-             .select("band", "class", F.coalesce("of", "class").alias("of")))
-    several = (named.groupBy("band").agg(F.min("of").alias("low"), F.max("of").alias("high"), F.count(F.lit(1)).alias("n"))
-               .where("low <> high").select("band", F.ceil(F.col("n") / how.block).cast("int").alias("parts")))
-    part, other = F.pmod(F.xxhash64("class"), F.col("parts")).cast("int"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-    dealt = (named.join(several, "band").select("band", "class", part.alias("part"), other.alias("other"))
+             .select("band", "class", F.coalesce("of", "class").alias("of"), salt.alias("salt")))
+    sizes = named.groupBy("band", "of").agg(F.count(F.lit(1)).alias("n"))
+    several = (sizes.groupBy("band").agg(F.max(F.struct("n", "of")).alias("largest"), F.sum("n").alias("n"))
+               .where(F.col("n") > F.col("largest.n"))
+               .select("band", F.col("largest.of").alias("largest"),
+                       F.ceil((F.col("n") - F.col("largest.n")) / how.block).cast("int").alias("others"),
+                       F.ceil(F.col("largest.n") / how.block).cast("int").alias("parts"),
+                       F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt")))  # so that no task gets a whole bucket
+    inside, hashed = F.col("of") == F.col("largest"), F.xxhash64(F.lit(1), "class")
+    part = F.when(inside, F.col("others") + F.pmod(hashed, F.col("parts"))).otherwise(F.pmod(hashed, F.col("others"))).cast("int")
+    last = F.when(inside, F.col("others")).otherwise(F.col("others") + F.col("parts")) - 1
+    dealt = (named.join(several, ["band", "salt"])
+             .select("band", "class", part.alias("part"), F.explode(F.sequence(F.lit(0), last)).alias("other"))
+             .where("part <> other")
              .select("band", "class", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high")))
     return dealt.join(sets, "class").groupBy("band", "low", "high").applyInArrow(
         lambda block: _joined_in_block(block, how), "a binary, b binary")
@@ -234,14 +252,10 @@ def connected(links: DataFrame) -> DataFrame:
     return edges
 
 
-def group_documents(docs: DataFrame, how: NearDuplicates = NearDuplicates()) -> DataFrame:
-    """One row per document: ``doc_id, n_shingles, component_id, kept``.
+def _find_groups(docs: DataFrame, how: NearDuplicates, same_ids: bool) -> tuple[DataFrame, DataFrame]:
+    """The sketches of all documents, and each class that is linked with smaller ones (``a``) with the smallest (``b``).
 
-    ``component_id`` is the smallest id that is reachable over links, the
-    document's own included; ``kept`` says that it is its own.  A text without a word, or null, has no
-    shingles and is linked with nothing.  Rows that share an id count as one
-    document and are linked.  A null id is returned with a null component and
-    kept.  Other columns are ignored; an empty table gives an empty result.
+    With ``same_ids``, texts that share an id are linked as well.
     """
     every = saved(sketches(docs, how), "near-sketches")
     worded = every.where("class is not null and doc_id is not null")
@@ -259,18 +273,35 @@ def group_documents(docs: DataFrame, how: NearDuplicates = NearDuplicates()) ->
 
     stars = shared.where("class <> pivot").select(F.least("class", "pivot").alias("a"),
                                                   F.greatest("class", "pivot").alias("b")).distinct()
-    ids = worded.groupBy("doc_id").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low <> high")
-    same_id = worded.join(ids, "doc_id").where("class <> low").select("class", "low")
-    links = saved(_links(stars, classes, sets, how).union(same_id), "near-links")
+    links = _links(stars, classes, sets, how)
+    if same_ids:
+        ids = worded.groupBy("doc_id").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low <> high")
+        links = links.union(worded.join(ids, "doc_id").where("class <> low").select("class", "low"))
+    links = saved(links, "near-links")
     groups = connected(links)
-    groups = connected(links.union(_links_in_open_buckets(shared, groups, sets, how)))
-    return _by_document(every, first, groups)
+    return every, connected(links.union(_links_in_open_buckets(shared, groups, sets, how)))
+
 
+def _members(every: DataFrame, groups: DataFrame, document: str | Column) -> DataFrame:
+    """Each class with its group (``of``) and the smallest ``document`` that has it."""
+    first = (every.where("class is not null and doc_id is not null")
+             .groupBy("class").agg(F.min(document).alias("first")))
+    return (first.join(groups.select(F.col("a").alias("class"), F.col("b").alias("of")), "class", "left")
+            .select("class", "first", F.coalesce("of", "class").alias("of")))
 
-def _by_document(every: DataFrame, first: DataFrame, groups: DataFrame) -> DataFrame:
-    members = (first.join(groups.select(F.col("a").alias("class"), F.col("b").alias("of")), "class", "left")
-               .select("class", "doc_id", F.coalesce("of", "class").alias("of")))
-    smallest = members.groupBy("of").agg(F.min("doc_id").alias("component_id"))
+
+def group_documents(docs: DataFrame, how: NearDuplicates = NearDuplicates()) -> DataFrame:
+    """One row per document: ``doc_id, n_shingles, component_id, kept``.
+
+    ``component_id`` is the smallest id that is reachable over links, the
+    document's own included; ``kept`` says that it is its own.  A text without a word, or null, has no
+    shingles and is linked with nothing.  Rows that share an id count as one
+    document and are linked.  A null id is returned with a null component and
+    kept.  Other columns are ignored; an empty table gives an empty result.
+    """
+    every, groups = _find_groups(docs, how, same_ids=True)
+    members = _members(every, groups, "doc_id")
+    smallest = members.groupBy("of").agg(F.min("first").alias("component_id"))
     named = members.join(smallest, "of").select("class", "component_id")
     return (every.select("doc_id", "n_shingles", "class").join(named, "class", "left")
             .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
@@ -281,9 +312,16 @@ def _by_document(every: DataFrame, first: DataFrame, groups: DataFrame) -> DataF
 def keep_one(docs: DataFrame, how: NearDuplicates = NearDuplicates()) -> DataFrame:
     """The rows of ``docs`` without near duplicates: of each group, one row with the smallest id.
 
-    Rows with a null id stay.
+    Different texts with the same id are documents of their own; of rows equal
+    in id and text one stays.  Texts without a word are in no group.  Rows with
+    a null id stay.
     """
-    kept = group_documents(docs, how).where("kept").select(F.col("doc_id").alias("__id")).distinct()
-    one = Window.partitionBy("__id").orderBy("__id")
-    found = docs.join(kept, docs["doc_id"] == kept["__id"]).withColumn("__row", F.row_number().over(one))
+    every, groups = _find_groups(docs, how, same_ids=False)
+    document = F.struct("doc_id", "text_hash")
+    kept = (_members(every, groups, document).groupBy("of").agg(F.min("first").alias("first")).select("first.*")
+            .union(every.where("class is null and doc_id is not null").select("doc_id", "text_hash").distinct())
+            .toDF("__id", "__hash"))
+    one = Window.partitionBy("__id", "__hash").orderBy("__id")
+    same = (docs["doc_id"].cast("long") == kept["__id"]) & (F.xxhash64(docs["text"]) == kept["__hash"])
+    found = docs.join(kept, same).withColumn("__row", F.row_number().over(one))
     return found.where("__row = 1").select(*docs.columns).union(docs.where("doc_id is null"))
