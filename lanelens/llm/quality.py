@@ -5,7 +5,8 @@ with references that are learned from the whole corpus, one per language.  The
 measure is the Jensen-Shannon distance (0: equal, 1: nothing in common); the
 nearest language counts, so the language need not be known.  Common words that
 a text of its length should have, but lacks, count as divergence.  Texts too
-short for a histogram to mean much are not judged by it.
+short for a histogram to mean much are not judged by it, nor are texts in a
+stated language that has no reference.
 """
 
 from __future__ import annotations
@@ -86,17 +87,29 @@ def _repeated_words(docs: DataFrame) -> DataFrame:
     """Add ``n_repeat_words``: words inside a three-word window that occurs at least twice in the text.
 
     Each window is one long: a hash in the upper bits, its position in as many
-    lower bits as the text needs.  Sorted, equal windows stand side by side.
+    lower bits as the text needs.  Sorted, equal windows stand side by side;
+    where hashes agree, the words themselves decide.
     """
     bits, last = F.col("__bits"), F.size("__words") - 3
     hashed = F.transform(F.slice("__words", F.lit(1), F.greatest(last + 1, F.lit(0))), lambda w, i: F.call_function(
         "shiftleft", F.xxhash64(w, F.get("__words", i + 1), F.get("__words", i + 2)), bits) + i)
 
-    def same(x: Column, other: Column) -> Column:
-        return F.call_function("shiftrightunsigned", x.bitwiseXOR(F.get("__windows", other)), bits) == 0
+    def position(x: Column) -> Column:
+        return (x - F.call_function("shiftleft", F.call_function("shiftright", x, bits), bits)).cast("int")
 
-    place = F.transform(F.filter("__windows", lambda x, i: same(x, i + 1) | same(x, i - 1)),
-                        lambda x: x - F.call_function("shiftleft", F.call_function("shiftright", x, bits), bits))
+    def same(x: Column, i: Column, step: int) -> Column:
+        """Whether the next window in this direction, or the one behind another with the same hash, has the same words."""
+        def hashes(other: Column) -> Column:
+            return F.call_function("shiftrightunsigned", x.bitwiseXOR(other), bits) == 0
+
+        def words(other: Column) -> Column:
+            at = [F.get("__words", position(x) + k) == F.get("__words", position(other) + k) for k in range(3)]
+            return at[0] & at[1] & at[2]
+
+        near, far = F.get("__windows", i + step), F.get("__windows", i + 2 * step)
+        return hashes(near) & (words(near) | hashes(far) & words(far))
+
+    place = F.transform(F.filter("__windows", lambda x, i: same(x, i, 1) | same(x, i, -1)), position)
     three = F.lit(3).cast("long")
     covered = F.transform("__again", lambda p, i: F.when(i == 0, three).otherwise(
         F.least(three, p - F.get("__again", i - 1))))
@@ -186,14 +199,15 @@ def judge(docs: DataFrame, rules: QualityRules = QualityRules(), carry: list[str
     ``base_failed``: too few words, or too many of them inside repeated
     three-word windows.  ``kept``: the base rules hold and neither distance
     is over its limit; a distance is null, and passes, where the guards find
-    too little text.  A null text has no words and fails.  Repeated rows and
+    too little text or ``lang`` names a language outside ``COMMON_WORDS``.  A null text has no words and fails.  Repeated rows and
     ties change nothing; an empty table gives an empty result.
 
     The texts are read once: the counts are saved with the rows, the references
     are pooled from them, and the verdict needs the counts alone.
     """
     given = [F.col(f"`{c}`") for c in carry or docs.columns if c.lower() not in MEASURES]
-    rows = docs.select(*given, F.col("text").alias("__text"), F.col("lang").alias("__lang"))
+    language = F.lower(F.regexp_extract("lang", "^[A-Za-z]+", 0))  # 'en' of 'en-GB'
+    rows = docs.select(*given, F.col("text").alias("__text"), F.when(language != "", language).alias("__lang"))
     counted = saved(_repeated_words(_counts(rows)).select(
         *given, *MEASURES[:5], "__lang", "__chars", "__classes", "__common"), "quality-counts")
     return _verdict(counted, learn_references(counted), rules).select(*given, *MEASURES)
@@ -204,13 +218,14 @@ def _verdict(counted: DataFrame, references: References, rules: QualityRules) ->
     classes = F.transform("__classes", lambda n, k: F.struct(k.alias("k"), (n / F.col("__chars")).alias("p")))
     class_distances = [_class_distance(q) for q in references.classes.values()]
     word_distances = [_word_distance(q, references.common[lang], len(COMMON_WORDS[lang])) for lang, q in references.words.items()]
+    known = F.col("__lang").isNull() | F.col("__lang").isin(*COMMON_WORDS)
     near = [F.coalesce(F.col(c) <= limit, F.lit(True)) for c, limit in
             (("class_distance", rules.max_class_distance), ("word_distance", rules.max_word_distance))]
     return (counted.withColumn("__total", total)
             .withColumn("__class_shares", F.filter(classes, lambda x: x["p"] > 0))
             .withColumns({
-                "class_distance": _nearest(class_distances, F.col("__chars") >= rules.min_chars),
-                "word_distance": _nearest(word_distances, F.col("n_words") >= rules.min_words),
+                "class_distance": _nearest(class_distances, known & (F.col("__chars") >= rules.min_chars)),
+                "word_distance": _nearest(word_distances, known & (F.col("n_words") >= rules.min_words)),
                 "base_failed": (F.col("n_words") < rules.min_words)
                 | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words"))})
             .withColumn("kept", ~F.col("base_failed") & near[0] & near[1]))
