@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lanelens.llm.store import keeping_columns
+
 # Letters A-Z in lower case; digits, a-z and all non-ASCII bytes as they are; any other byte separates words.
 _WORDS = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
 
@@ -147,5 +149,5 @@ def contamination(docs: DataFrame, items: DataFrame, how: Decontamination = Deco
 
 
 def without_benchmark(docs: DataFrame, items: DataFrame, how: Decontamination = Decontamination()) -> DataFrame:
-    """The rows of ``docs`` in which no window of an item occurs."""
-    return search_items(docs, items, how).where(F.size("spans") == 0).select(*docs.columns)
+    """The rows of ``docs`` in which no window of an item occurs, with their columns as they are."""
+    return keeping_columns(docs, ("text",), lambda rows: search_items(rows, items, how).where(F.size("spans") == 0))

@@ -83,6 +83,18 @@ def test_long_texts_without_common_words_are_dropped(spark):
     assert all(got[len(common) + i].word_distance > 0.6 for i in range(len(menus)))
 
 
+def test_languages_without_common_words_are_not_judged_by_them(spark):
+    italian = ("La casa era piccola ma piena di luce e ogni mattina il vecchio apriva le finestre per ascoltare gli uccelli che "
+               "cantavano nel giardino mentre sua moglie preparava il caffè e raccontava i sogni della notte prima con una voce "
+               "tranquilla che sembrava venire da molto lontano come una canzone imparata da bambina e mai più dimenticata")
+    english = [(i, " ".join(_sentence(i * 400 + k, 1) if k % 3 else quality.COMMON_WORDS["en"][(i + k // 3) % 16] for k in range(120)), "en")
+               for i in range(20)]
+    rows = [*english, (100, italian, "it"), (101, italian, "it-CH"), (102, "buy now " * 40, "it"), (103, _sentence(5, 90), "en-GB")]
+    got = {r.doc_id: r.kept for r in quality.judge(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()}
+    assert [got[i] for i in (100, 101, 102, 103)] == [True, True, False, False]
+    assert all(got[i] for i in range(20))
+
+
 def test_groups_equal_brute_force(spark):
     pick, texts = random.Random(5), []
     for group in range(12):
@@ -103,6 +115,36 @@ def test_groups_equal_brute_force(spark):
     assert got == dict(enumerate(of))
 
 
+def test_groups_that_meet_in_one_bucket_are_compared(spark):
+    """Bands of one register put unlike texts into one bucket; three words and 85 %, against all pairs."""
+    pick, texts = random.Random(8), []
+    for group, size in enumerate([30, 3, 3, 1, 1]):
+        words = _sentence(group // 2, 100).split()
+        words[:6 * (group % 2)] = _sentence(50 + group, 6 * (group % 2)).split()  # every other group shares most words with the last
+        for _ in range(size):
+            texts.append(" ".join(words))
+            words = [w if pick.random() > 0.01 else "changed" for w in words]
+    sets = [{tuple(t.split()[k:k + 3]) for k in range(98)} for t in texts]
+    of = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            both = len(sets[a] & sets[b])
+            if 100 * both >= 85 * (len(sets[a]) + len(sets[b]) - both) and of[a] != of[b]:
+                low, high = sorted((of[a], of[b]))
+                of = [low if x == high else x for x in of]
+    for how in (near_dedup.NearDuplicates(3, 85, block=4), near_dedup.NearDuplicates(3, 85, rows=1, block=4)):
+        got = {r.doc_id: r.component_id for r in near_dedup.group_documents(_docs(spark, enumerate(texts)), how).collect()}
+        assert got == dict(enumerate(of))
+
+
+def test_different_texts_with_one_id_are_kept(spark):
+    a, b, c = (_sentence(i, 60) for i in (1, 2, 3))
+    rows = [(1, a), (2, a), (2, b), (2, b), (3, c), (3, c + " more"), (None, a), (4, None), (4, "")]
+    got = [(r.doc_id, r.text) for r in near_dedup.keep_one(_docs(spark, rows)).collect()]
+    assert sorted(got, key=str) == sorted([(1, a), (2, b), (None, a), (4, None), (4, "")] + [x for x in got if x[0] == 3], key=str)
+    assert sum(x[0] == 3 for x in got) == 1
+
+
 def test_windows_of_items_are_found_wherever_they_stand(spark):
     item = _sentence(2, 14)
     texts = [item, "Before " + item.upper().replace(" ", ", ") + " after", _sentence(3, 50), " ".join(item.split()[:9]), "say cheese!"]
@@ -155,6 +197,12 @@ def test_later_passages_go_and_first_ones_stay(spark):
     assert got == {0: "a\nb\nc\nd", 1: "x\ny", 2: "a\nb", 3: "r\nr\nr"}
 
 
+def test_passages_of_texts_with_one_id_are_told_apart(spark):
+    rows = [(1, "a\nb\nc"), (2, "a\nb\nc"), (2, "x\ny\nz"), (3, "p\nq\nr"), (3, "p\nq\nr"), (None, "x\ny\nz")]
+    got = sorted(((r.doc_id or 0, r.text) for r in line_dedup.remove_repeated_passages(_docs(spark, rows)).collect()))
+    assert got == [(0, "x\ny\nz"), (1, "a\nb\nc"), (2, ""), (2, "x\ny\nz"), (3, "p\nq\nr"), (3, "p\nq\nr")]
+
+
 def test_passages_inside_a_line_go_too(spark):
     passage = "The first sentence is long. The second one is longer! Is the third one a question?"
     texts = [passage, f"Something else stands before it. {passage} And more follows after.\nend", "By J. R. R. Tolk", "Of J. R. R. Tolk",
@@ -186,11 +234,17 @@ def test_every_disguise_is_read(spark):
     texts = ["the idiot is an ass", "what an idiot", "poop and a fool", "this is it"] * 20
     model = toxicity.character_model(_docs(spark, enumerate(texts)))
     disguised = {"idi07": "idiot", "1d107": "idiot", "a$$": "ass", "!diot": "idiot", "|diot,": "idiot", '"(idiot)!': "idiot",
-                 "idiot!!": "idiot", "p o o p": "poop", "i d ! 0 t": "idiot", "i.d.!.o.t": "idiot", "1d" + "i" * 60 + "0t": "idiot"}
+                 "idiot!!": "idiot", "p o o p": "poop", "i d ! 0 t": "idiot", "i.d.!.o.t": "idiot", "a s s": "ass", "i  d  i  o  t": "idiot", "fooool": "fool", "1d" + "i" * 60 + "0t": "idiot"}
     for written, meant in disguised.items():
         assert meant in set().union(*(toxicity.readings(w, model) for w in toxicity._written_words(f"so {written} there"))), written
 
 
+def test_ordinary_double_letters_are_no_disguise(spark):
+    model = toxicity.character_model(_docs(spark, enumerate(["a full glass", "the ball will fall", "well, all is full"] * 20)))
+    assert [toxicity.readings(w, model) for w in ("full", "fall", "glass")] == [{"full"}, {"fall"}, {"glass"}]
+    assert "full" in toxicity.readings("fuuull", model)
+
+
 def test_clean_words_count_wherever_they_stand(spark):
     rows = [(i, _sentence(i % 7, 40) + (" vermin" if i % 10 == 0 else "")) for i in range(400)]
     labels = spark.createDataFrame([(i, int(i % 10 == 0)) for i in range(400)], "doc_id long, toxic int")
