@@ -32,6 +32,7 @@ _SIGN = re.compile(rf"[{_SIGNS}]")
 _APART = re.compile(rf"(?<!\S)[\w{_SIGNS}](?:\s+[\w{_SIGNS}]){{2,}}(?!\S)")
 _JOINED = re.compile(rf"^[\w{_SIGNS}](?:[.\-_][\w{_SIGNS}]){{3,}}$")
 _AROUND = re.compile(rf"^[^\w{_SIGNS}]+|[^\w{_SIGNS}]+$")
+_STOPS = ".,;:?\"'"  # around a word they stand for no letter
 _EDGES = re.compile(r"^\W+|\W+$")
 _REPEATED = re.compile(r"(.)\1")
 #: Log costs of the lattice's steps: a sign for a letter, a letter written twice though meant once, each further time, a blank that parts words.
@@ -110,7 +111,7 @@ def decode(written: str, model: dict[str, float]) -> str:
 def _written_words(text: str) -> set[str]:
     """The distinct words of a text in lower case, and each run of letters that stand apart, with one blank between them."""
     text = text.lower()
-    return {*text.split(), *(" ".join(run[0].split()) for run in _APART.finditer(text))}
+    return {*[w.strip(_STOPS) for w in text.split()], *(" ".join(run[0].split()) for run in _APART.finditer(text))}
 
 
 def readings(word: str, model: dict[str, float]) -> set[str]:
