@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from lanelens.llm.store import saved
 
-#: Notices by SPDX identifier.
+#: Notices by SPDX identifier: how sources name the licence, the heading of its text, and the passages that tell it from others.
 TEMPLATES = {
     "MIT": [
         "Released under the MIT License.",
@@ -28,19 +28,59 @@ TEMPLATES = {
     ],
     "Apache-2.0": [
         "Licensed under the Apache License, Version 2.0.",
+        "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/",
         "You may not use this file except in compliance with the License. You may obtain a copy of the License at "
         "http://www.apache.org/licenses/LICENSE-2.0",
     ],
-    "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2."],
-    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3."],
-    "LGPL-3.0": ["Licensed under the GNU Lesser General Public License, version 3."],
-    "AGPL-3.0": ["Licensed under the GNU Affero General Public License, version 3."],
-    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
-    "BSD-3-Clause": [
-        "Licensed under the BSD 3-Clause License.",
+    "GPL-2.0": [
+        "This work is licensed under the GNU General Public License, version 2.",
+        "GNU GENERAL PUBLIC LICENSE Version 2, June 1991",
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License "
+        "as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version.",
+    ],
+    "GPL-3.0": [
+        "This work is licensed under the GNU General Public License, version 3.",
+        "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License "
+        "as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    ],
+    "LGPL-2.1": [
+        "Licensed under the GNU Lesser General Public License, version 2.1.",
+        "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999",
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public "
+        "License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version.",
+    ],
+    "LGPL-3.0": [
+        "Licensed under the GNU Lesser General Public License, version 3.",
+        "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+        "This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public "
+        "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    ],
+    "AGPL-3.0": [
+        "Licensed under the GNU Affero General Public License, version 3.",
+        "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public "
+        "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    ],
+    "MPL-2.0": [
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+        "Mozilla Public License Version 2.0",
+    ],
+    "BSD-2-Clause": [
+        "Licensed under the BSD 2-Clause License.",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
         "following conditions are met",
     ],
+    "BSD-3-Clause": [
+        "Licensed under the BSD 3-Clause License.",
+        "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products "
+        "derived from this software without specific prior written permission.",
+    ],
+    "ISC": [
+        "Licensed under the ISC License.",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+        "provided that the above copyright notice and this permission notice appear in all copies.",
+    ],
     "CC-BY-4.0": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."],
     "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0."],
     "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0."],
@@ -48,9 +88,14 @@ TEMPLATES = {
     "CC-BY-NC-SA-4.0": ["Licensed under CC BY-NC-SA 4.0."],
     "CC-BY-NC-ND-4.0": ["Licensed under CC BY-NC-ND 4.0."],
     "CC0-1.0": ["Licensed under CC0 1.0 Universal, dedicated to the public domain."],
+    "EPL-2.0": ["Eclipse Public License - v 2.0"],
+    "BSL-1.0": ["Boost Software License - Version 1.0 - August 17th, 2003"],
+    "Unlicense": ["This is free and unencumbered software released into the public domain."],
+    "Zlib": ["This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held "
+             "liable for any damages arising from the use of this software."],
 }
-#: More licences that source headers name by identifier only.
-IDENTIFIERS = (*TEMPLATES, "BSD-2-Clause", "ISC", "LGPL-2.1", "EPL-2.0", "BSL-1.0", "Unlicense", "Zlib")
+#: Licences whose whole text is also part of another one, which counts where both are found.
+EXTENDED_BY = {"BSD-2-Clause": "BSD-3-Clause"}
 #: Names of files that speak for their directory.
 LICENCE_FILE = r"(?i)^(licen[cs]e|copying|notice)([.\-_].*)?$"
 _WORD = re.compile(r"[a-z]+(?:-[a-z]+)*\d*|\d+(?:\.\d+)*")
@@ -71,7 +116,7 @@ def _templates() -> Iterator[tuple[str, list[str], bool]]:
     """
     for name, texts in TEMPLATES.items():
         yield from ((name, _WORD.findall(text.lower()), False) for text in texts)
-    for name in IDENTIFIERS:
+    for name in TEMPLATES:
         words = _WORD.findall(name.lower())
         yield name, ["spdx-license-identifier", *words], True
         if len(words) > 1:
@@ -141,14 +186,19 @@ def _scan_rows(batches: Iterator[pa.RecordBatch], documents: int, containing: di
     for batch in batches:
         names, scores = [], []
         for text in batch.column("text").to_pylist():
-            found = (0.0, None)
+            found: dict[str | None, float] = {None: 0.0}
             if text and not notices.telling.isdisjoint(_WORD.findall(text.lower())):
                 for paragraph in re.split(r"\n\s*\n", text.lower()):
                     lines = [x for x in map(_WORD.findall, paragraph.split("\n")) if not notices.telling.isdisjoint(x)]
                     whole = [_WORD.findall(paragraph)] if lines and "\n" in paragraph else []
-                    found = max([found, *(notices.best(Counter(x)) for x in lines + whole)], key=lambda x: x[0])
-            names.append(found[1] if found[0] >= least else None)
-            scores.append(found[0])
+                    for score, name in (notices.best(Counter(x)) for x in lines + whole):
+                        found[name] = max(score, found.get(name, 0.0))
+            for part, longer in EXTENDED_BY.items():
+                if found.get(longer, 0.0) >= least:
+                    found.pop(part, None)
+            name = max(found, key=found.__getitem__)
+            names.append(name if found[name] >= least else None)
+            scores.append(found[name])
         rest = [batch.column(c) for c in ("doc_id", "path")]
         yield pa.RecordBatch.from_arrays([*rest, pa.array(names, pa.string()), pa.array(scores, pa.float64())],
                                          ["doc_id", "path", "license", "score"])

@@ -271,3 +271,31 @@ def test_short_notices_and_source_headers_are_found(spark):
     files = [(i, f"a/{i}.c", text) for i, text in enumerate(notices)] + [(100 + i, f"b/{i}.c", "int main") for i in range(50)]
     got = {r.doc_id: r.license for r in licenses.scan_licences(spark.createDataFrame(files, "doc_id long, path string, text string")).collect()}
     assert [got[i] for i in range(len(notices))] == list(notices.values())
+
+
+def test_licence_texts_and_headers_are_told_apart(spark):
+    bsd = ("Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following "
+           "conditions are met:\n\n1. Redistributions of source code must retain the above copyright notice, this\n   list of conditions "
+           "and the following disclaimer.\n\n2. Redistributions in binary form must reproduce the above copyright notice.\n")
+    third = ("\n3. Neither the name of the copyright holder nor the names of its\n   contributors may be used to endorse or promote "
+             "products derived from\n   this software without specific prior written permission.\n")
+    header = ("# This {} is free software{} you can redistribute it and/or modify\n# it under the terms of the GNU {}General Public License "
+              "as published by\n# the Free Software Foundation, either version {} of the License, or\n# (at your option) any later version.\n")
+    texts = {
+        "Copyright (c) A. Person\n\n" + bsd: "BSD-2-Clause", bsd + third: "BSD-3-Clause",
+        "                  GNU LESSER GENERAL PUBLIC LICENSE\n                       Version 2.1, February 1999\n\n": "LGPL-2.1",
+        "                   GNU LESSER GENERAL PUBLIC LICENSE\n                       Version 3, 29 June 2007\n\n": "LGPL-3.0",
+        "                    GNU GENERAL PUBLIC LICENSE\n                       Version 2, June 1991\n\n": "GPL-2.0",
+        "                                 Apache License\n                           Version 2.0, January 2004\n"
+        "                        http://www.apache.org/licenses/\n\n": "Apache-2.0",
+        "Mozilla Public License Version 2.0\n==================================\n\n1. Definitions": "MPL-2.0",
+        "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, provided "
+        "that the above\ncopyright notice and this permission notice appear in all copies.\n": "ISC",
+        header.format("program", ":", "", 3): "GPL-3.0", header.format("program", ";", "", 2): "GPL-2.0",
+        header.format("program", ":", "Affero ", 3): "AGPL-3.0", header.format("library", ";", "Lesser ", 2.1): "LGPL-2.1",
+    }
+    files = [(i, f"d{i}/x", text + "\n\ncode follows") for i, text in enumerate(texts)]
+    files += [(100 + i, f"b/{i}.c", f"the use of version {i} of this software") for i in range(50)]
+    got = {r.doc_id: r.license for r in licenses.scan_licences(spark.createDataFrame(files, "doc_id long, path string, text string")).collect()}
+    assert [got[i] for i in range(len(texts))] == list(texts.values())
+    assert not any(got[100 + i] for i in range(50))
