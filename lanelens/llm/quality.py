@@ -215,7 +215,8 @@ def judge(docs: DataFrame, rules: QualityRules = QualityRules(), carry: list[str
 
 def _verdict(counted: DataFrame, references: References, rules: QualityRules) -> DataFrame:
     total = F.aggregate("__common", F.lit(0), lambda a, x: a + x["n"])
-    classes = F.transform("__classes", lambda n, k: F.struct(k.alias("k"), (n / F.col("__chars")).alias("p")))
+    chars = F.greatest("__chars", F.lit(1))  # an empty text has no shares
+    classes = F.transform("__classes", lambda n, k: F.struct(k.alias("k"), (n / chars).alias("p")))
     class_distances = [_class_distance(q) for q in references.classes.values()]
     word_distances = [_word_distance(q, references.common[lang], len(COMMON_WORDS[lang])) for lang, q in references.words.items()]
     known = F.col("__lang").isNull() | F.col("__lang").isin(*COMMON_WORDS)

@@ -95,6 +95,14 @@ def test_languages_without_common_words_are_not_judged_by_them(spark):
     assert all(got[i] for i in range(20))
 
 
+def test_empty_texts_are_judged_beside_several_languages(spark):
+    rows = [(lang, f"{' '.join(words)} {_sentence(3, 60)}", lang) for lang, words in quality.COMMON_WORDS.items()]
+    docs = spark.createDataFrame([*rows, ("empty", "", "en"), ("null", None, None)], "doc_id string, text string, lang string")
+    got = {r.doc_id: r for r in quality.judge(docs).collect()}
+    for r in (got["empty"], got["null"]):
+        assert (r.n_words, r.base_failed, r.class_distance, r.word_distance, r.kept) == (0, True, None, None, False)
+
+
 def test_groups_equal_brute_force(spark):
     pick, texts = random.Random(5), []
     for group in range(12):
