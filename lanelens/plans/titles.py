@@ -1,23 +1,30 @@
 """Which shown titles are acted on: watch rate per recommended title, and clicks per tile position of a lane; and top titles.
 
 The first two follow a title from where it was shown to what the same user did with it
-in the following days, as exact equi-joins on (user, tenant, title, day); see
-``operators/attribution.py``.
+in the following days: the watch rate by exact equi-joins on (user, tenant, title, day),
+the tile clicks by going through each title's events in order.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lanelens.functions.calendar import month_start
 from lanelens.functions.lanes import is_valid_lane, with_lane
 from lanelens.functions.numbers import rate_pct
-from lanelens.operators.attribution import attribute, follow_up_credits, not_null
+from lanelens.operators.attribution import not_null
 from lanelens.plans.conversion import USER_KEYS, ConversionOptions, click_events
 from lanelens.plans.precision import MATCH_KEYS, PrecisionOptions, shown_titles
+from lanelens.sources.summary import shuffle_partitions
 
 TITLE_KEYS = [*MATCH_KEYS, "asset_id"]
+#: Days of a user's events in a lane that are brought together: few enough to spread a shared device over many tasks.
+SPAN_DAYS = 28
+
+
+def _span(day: str | Column) -> Column:
+    return F.floor(F.unix_date(day) / SPAN_DAYS).cast("int")
 
 
 def daily_watch_time(video_views: DataFrame, opts: PrecisionOptions) -> DataFrame:
@@ -63,18 +70,34 @@ def tile_position_clicks(lane_views: DataFrame, asset_selects: DataFrame, playba
 
     A showing is one user, day, tenant and title at a position.  Columns:
     lane_type, position, showings, clicked_showings, click_rate_pct.
+
+    Impressions are shuffled once, with their title lists whole; the lists are
+    taken apart, and repeated tiles dropped, where all events of a user, lane
+    and ``SPAN_DAYS`` days have come together.  There each title's events are
+    gone through from the latest day back, so that a tile meets the next click
+    after it.
     """
     screen = "screen_name" if opts.use_screen else None
-    keys = [*USER_KEYS, "asset_id"]
     seen = lane_views.where(opts.impression_window() & F.col("user_id").isNotNull())
-    tiles = (with_lane(seen, "list_type", "list_name", screen)
-             .select(*USER_KEYS, "base_date", F.posexplode("asset_list").alias("place", "tile"))
-             .select(*USER_KEYS, "base_date", (F.col("place") + 1).alias("position"), F.col("tile.asset_id").alias("asset_id"))
-             .where("asset_id is not null").distinct())
-    clicks = follow_up_credits(click_events(asset_selects, playback_requests, opts), keys,
-                               min_lag=opts.min_lag, max_lag=opts.max_lag)
-    counts = (attribute(tiles, clicks, keys).groupBy("lane_type", "position")
-              .agg(F.count(F.lit(1)).alias("showings"), F.count("first_follow_up").alias("clicked_showings")))
+    shown = (with_lane(seen, "list_type", "list_name", screen)
+             .select(*USER_KEYS, "base_date", _span("base_date").alias("span"), F.lit(False).alias("is_click"),
+                     F.col("asset_list.asset_id").alias("titles")))
+    # A click stands on the last day it can answer for, in each span that its days reach into.
+    first, last = F.date_sub("base_date", opts.max_lag), F.date_sub("base_date", opts.min_lag)
+    clicks = (click_events(asset_selects, playback_requests, opts).where(not_null(*USER_KEYS, "asset_id"))
+              .select(*USER_KEYS, last.alias("base_date"), F.explode(F.sequence(_span(first), _span(last))).alias("span"),
+                      F.lit(True).alias("is_click"), F.array("asset_id").alias("titles")))
+    together = shown.unionByName(clicks).repartition(shuffle_partitions(lane_views.sparkSession), *USER_KEYS, "span")
+    events = (together.select(*USER_KEYS, "span", "base_date", "is_click", F.posexplode("titles").alias("place", "asset_id"))
+              .where("asset_id is not null")
+              .withColumn("position", F.when(F.col("is_click"), 0).otherwise(F.col("place") + 1)))
+    back = Window.partitionBy(*USER_KEYS, "span", "asset_id").orderBy(F.desc("base_date"), "position")
+    next_click = F.last(F.when(F.col("position") == 0, F.col("base_date")), ignorenulls=True).over(back.rowsBetween(Window.unboundedPreceding, 0))
+    repeated = (F.lag("base_date").over(back) == F.col("base_date")) & (F.lag("position").over(back) == F.col("position"))
+    showings = (events.select("lane_type", "position", "base_date", next_click.alias("next_click"), repeated.alias("repeated"))
+                .where((F.col("position") > 0) & ~F.coalesce("repeated", F.lit(False))))
+    clicked = F.datediff("next_click", "base_date") <= opts.max_lag - opts.min_lag
+    counts = showings.groupBy("lane_type", "position").agg(F.count(F.lit(1)).alias("showings"), F.count_if(clicked).alias("clicked_showings"))
     # Tied to a count, the lane test stays behind the aggregation and the lane rules run once per event.
     return (counts.where(F.when(F.col("showings") > 0, is_valid_lane("lane_type")))
             .withColumn("click_rate_pct", rate_pct("clicked_showings", "showings")))

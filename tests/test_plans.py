@@ -45,3 +45,9 @@ def test_plan_shape(spark, data_root, name):
     if name != "lane_mapping_audit":
         pushed = re.findall(r"PushedFilters: \[([^\]]*)\]", plan)
         assert pushed and all("base_date" in p for p in pushed), pushed
+
+
+def test_tile_clicks_shuffle_each_title_list_once_and_whole(spark, data_root):
+    plan = _plan(jobs.tile_position_clicks_job(spark, str(data_root / "sf0.01")))
+    shuffled = re.findall(r"Arguments: hashpartitioning\(user_id[^\n]*", plan)
+    assert len(shuffled) == 1 and "asset_id" not in shuffled[0], shuffled

@@ -27,3 +27,11 @@ def test_positions_count_from_one_and_skip_tiles_without_a_title(spark):
                              {"type": "recoforyoulane", "asset": "a2", "day": day(8)}])
     got = tile_position_clicks(shown, clicked, empty_clicks(spark), ConversionOptions.unbounded())
     assert {tuple(r)[1:4] for r in got.collect()} == {(1, 1, 1), (3, 1, 0), (4, 1, 1)}
+
+
+def test_a_click_answers_the_eight_days_up_to_it_wherever_they_fall(spark):
+    daily = [{"type": "recoforyoulane", "day": day(n)} for n in range(70)]
+    shown = lane_views(spark, daily + daily)
+    clicked = clicks(spark, [{"type": "recoforyoulane", "day": day(n)} for n in (10, 31, 33, 59)])
+    got = tile_position_clicks(shown, clicked, empty_clicks(spark), ConversionOptions.unbounded())
+    assert {tuple(r)[1:4] for r in got.collect()} == {(1, 70, 8 + 10 + 8)}
